@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import text, timefmt
+from logtide.functions.numbers import DECIMAL_TEXT, FLOAT_TEXT, INTEGER_TEXT
+from logtide.functions.parsing import FIELD_GROUPS, LOG_PATTERN
+from logtide.functions.text import SCRUB_CHARS
 from logtide.operators import clean, parse, quality
 from logtide.sources.catalog import replace_table
 from logtide.sources.tables import read_table
@@ -119,3 +122,190 @@ def layer_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("referer") == "NA").alias("n_referer_na"),
         F.count_if(F.col("user_agent") == "NA").alias("n_agent_na"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above, over tables registered as views
+# under their own names.  Placeholders in __CAPS__ are filled from the shared
+# patterns, so both engines use the same layout rules.
+# ---------------------------------------------------------------------------
+
+def _fill(sql: str) -> str:
+    return (
+        sql.replace("__LOG_RE__", LOG_PATTERN)
+        .replace("__INT_RE__", INTEGER_TEXT[1:-1])
+        .replace("__FLOAT_RE__", FLOAT_TEXT[1:-1])
+        .replace("__DEC_RE__", DECIMAL_TEXT[1:-1])
+        .replace("__SCRUB_CLASS__", "[" + SCRUB_CHARS.replace("-", "") + "-]")
+        .replace("__TIME_RE__", "[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}")
+    )
+
+
+def strip_sql(col: str) -> str:
+    """DuckDB text of a cell stripped of characters <= U+0020, empty as NULL."""
+    return f"nullif(regexp_replace({col}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '')"
+
+
+def wall_clock_sql(col: str) -> str:
+    """DuckDB wall-clock time of a stripped logged time text, NULL unless valid."""
+    prefix = f"split_part({col}, ' ', 1)"
+    return (
+        f"CASE WHEN regexp_full_match({prefix}, '__TIME_RE__') "
+        f"THEN try_strptime({prefix}, '%d/%b/%Y:%H:%M:%S') END"
+    )
+
+
+PARSED_LINES_SQL = _fill(
+    "SELECT line_id AS row_id, received_at, file_name, line_no, value, "
+    + ", ".join(
+        f"regexp_extract(value, '__LOG_RE__', {g}) AS {name}" for name, g in FIELD_GROUPS.items()
+    )
+    + " FROM access_lines"
+)
+
+PARSE_ACCESS_LOG_SQL = (
+    "SELECT row_id, client_ip, datetime, method, request, status_code, size, referer, user_agent "
+    f"FROM ({PARSED_LINES_SQL})"
+)
+
+DEDUP_REQUESTS_SQL = (
+    "SELECT row_id, client_ip, datetime, method, request, status_code, size, referer, user_agent "
+    "FROM (SELECT *, row_number() OVER (PARTITION BY client_ip, datetime, method "
+    f"ORDER BY received_at, row_id) AS rn FROM ({PARSED_LINES_SQL})) WHERE rn = 1"
+)
+
+SCRUB_REQUEST_SQL = _fill(
+    "SELECT row_id, regexp_replace(request, '__SCRUB_CLASS__', '', 'g') AS request "
+    f"FROM ({PARSED_LINES_SQL})"
+)
+
+_KB_SQL = _fill(
+    "CASE WHEN regexp_full_match(size, '__DEC_RE__') THEN round(CAST(size AS DOUBLE) / 1024, 2) END"
+)
+
+BYTES_TO_KB_SQL = f"SELECT row_id, {_KB_SQL} AS size_in_kb FROM ({PARSED_LINES_SQL})"
+
+MARK_MISSING_SQL = "SELECT row_id, " + ", ".join(
+    f"CASE WHEN {c} = '-' THEN 'NA' ELSE {c} END AS {c}" for c in FIELD_GROUPS
+) + f" FROM ({PARSED_LINES_SQL})"
+
+# The raw layer: first line per key, scrubbed target, size in KB, then 'NA' markers.
+RAW_LAYER_SQL = _fill(
+    "SELECT row_id, "
+    "CASE WHEN client_ip = '-' THEN 'NA' ELSE client_ip END AS client_ip, "
+    "CASE WHEN datetime = '-' THEN 'NA' ELSE datetime END AS datetime, "
+    "CASE WHEN method = '-' THEN 'NA' ELSE method END AS method, "
+    "CASE WHEN request = '-' THEN 'NA' ELSE request END AS request, "
+    "CASE WHEN status_code = '-' THEN 'NA' ELSE status_code END AS status_code, "
+    "size_in_kb, "
+    "CASE WHEN referer = '-' THEN 'NA' ELSE referer END AS referer, "
+    "CASE WHEN user_agent = '-' THEN 'NA' ELSE user_agent END AS user_agent "
+    "FROM (SELECT row_id, client_ip, datetime, method, "
+    "regexp_replace(request, '__SCRUB_CLASS__', '', 'g') AS request, status_code, "
+    f"{_KB_SQL} AS size_in_kb, referer, user_agent FROM ({DEDUP_REQUESTS_SQL}))"
+)
+
+
+def cleansed_sql(source: str, size_is_text: bool = True) -> str:
+    """DuckDB cleansed conversion of raw-layer rows in ``source`` (a table or subquery)."""
+    size = strip_sql("size_in_kb") if size_is_text else "size_in_kb"
+    size_expr = (
+        f"CASE WHEN regexp_full_match({size}, '__FLOAT_RE__') THEN TRY_CAST({size} AS DOUBLE) END"
+        if size_is_text
+        else "CAST(size_in_kb AS DOUBLE)"
+    )
+    status = strip_sql("status_code")
+    return _fill(
+        f"SELECT row_id, {strip_sql('client_ip')} AS client_ip, "
+        f"{wall_clock_sql(strip_sql('datetime'))} AS datetime, "
+        f"{strip_sql('method')} AS method, {strip_sql('request')} AS request, "
+        f"CASE WHEN regexp_full_match({status}, '__INT_RE__') THEN TRY_CAST({status} AS INTEGER) END "
+        f"AS status_code, {size_expr} AS size_in_kb, "
+        f"{strip_sql('referer')} AS referer, {strip_sql('user_agent')} AS user_agent, "
+        f"CASE WHEN {strip_sql('referer')} = 'NA' THEN 'N' ELSE 'Y' END AS referer_present "
+        f"FROM {source}"
+    )
+
+
+NORMALIZE_FIELDS_SQL = _fill(
+    f"SELECT row_id, {strip_sql('client_ip')} AS client_ip, {strip_sql('datetime')} AS datetime, "
+    f"{strip_sql('method')} AS method, {strip_sql('request')} AS request, "
+    f"CASE WHEN regexp_full_match({strip_sql('status_code')}, '__INT_RE__') "
+    f"THEN TRY_CAST({strip_sql('status_code')} AS INTEGER) END AS status_code, "
+    f"CASE WHEN regexp_full_match({strip_sql('size_in_kb')}, '__FLOAT_RE__') "
+    f"THEN TRY_CAST({strip_sql('size_in_kb')} AS DOUBLE) END AS size_in_kb, "
+    f"{strip_sql('referer')} AS referer, {strip_sql('user_agent')} AS user_agent FROM raw_records"
+)
+
+PARSE_LOG_TIME_SQL = _fill(
+    f"SELECT row_id, {strip_sql('datetime')} AS log_text, "
+    f"{wall_clock_sql(strip_sql('datetime'))} AS datetime FROM raw_records"
+)
+
+FLAG_REFERER_SQL = (
+    f"SELECT row_id, {strip_sql('referer')} AS referer, "
+    f"CASE WHEN {strip_sql('referer')} = 'NA' THEN 'N' ELSE 'Y' END AS referer_present "
+    "FROM raw_records"
+)
+
+UNPARSED_LINE_QUARANTINE_SQL = _fill(
+    "SELECT line_id, file_name, line_no, value FROM access_lines "
+    "WHERE NOT coalesce(regexp_matches(value, '__LOG_RE__'), false)"
+)
+
+BAD_TIME_REPORT_SQL = _fill(
+    "SELECT row_id AS line_id, client_ip, datetime "
+    f"FROM ({PARSED_LINES_SQL}) WHERE client_ip <> '' "
+    f"AND ({wall_clock_sql(strip_sql('datetime'))}) IS NULL"
+)
+
+DUPLICATE_GROUPS_SQL = (
+    "SELECT client_ip, datetime, method, count(*) AS n_lines, "
+    "count(DISTINCT request) AS n_targets, "
+    "arg_min(row_id, (received_at, row_id)) AS kept_line_id "
+    f"FROM ({PARSED_LINES_SQL}) WHERE client_ip <> '' "
+    "GROUP BY client_ip, datetime, method HAVING count(*) >= 2"
+)
+
+REDELIVERED_LINES_SQL = (
+    "SELECT file_name, line_no, count(*) AS n_copies, "
+    "arg_min(line_id, (received_at, line_id)) AS first_line_id, "
+    "count(DISTINCT value) = 1 AS same_text "
+    "FROM access_lines GROUP BY file_name, line_no HAVING count(*) >= 2"
+)
+
+LATE_ARRIVAL_REPORT_SQL = _fill(
+    "SELECT line_id, client_ip, log_time_utc, received_at, lag_seconds FROM ("
+    "SELECT row_id AS line_id, client_ip, received_at, t AS log_time_utc, "
+    "(epoch_us(received_at) - epoch_us(t)) / 1000000.0 AS lag_seconds FROM ("
+    "SELECT *, CASE WHEN regexp_full_match(" + strip_sql("datetime") + ", "
+    "'__TIME_RE__ [+-][0-9]{4}') THEN try_strptime(" + strip_sql("datetime") + ", "
+    f"'%d/%b/%Y:%H:%M:%S %z') END AS t FROM ({PARSED_LINES_SQL}))) WHERE lag_seconds > 3600"
+)
+
+RAW_RECORD_TYPE_REJECTS_SQL = _fill(
+    "SELECT row_id, column_name, bad_value FROM ("
+    f"SELECT row_id, 'status_code' AS column_name, {strip_sql('status_code')} AS bad_value, "
+    f"CASE WHEN regexp_full_match({strip_sql('status_code')}, '__INT_RE__') "
+    f"THEN TRY_CAST({strip_sql('status_code')} AS INTEGER) END AS converted FROM raw_records "
+    "UNION ALL "
+    f"SELECT row_id, 'size_in_kb', {strip_sql('size_in_kb')}, "
+    f"CASE WHEN regexp_full_match({strip_sql('size_in_kb')}, '__FLOAT_RE__') "
+    f"THEN TRY_CAST({strip_sql('size_in_kb')} AS DOUBLE) END FROM raw_records "
+    "UNION ALL "
+    f"SELECT row_id, 'datetime', {strip_sql('datetime')}, "
+    f"CAST({wall_clock_sql(strip_sql('datetime'))} AS VARCHAR) FROM raw_records"
+    ") WHERE bad_value IS NOT NULL AND bad_value <> 'NA' AND converted IS NULL"
+)
+
+LAYER_FUNNEL_COUNTS_SQL = (
+    "SELECT (SELECT count(*) FROM access_lines) AS n_lines, "
+    f"(SELECT count(*) FROM ({PARSED_LINES_SQL}) WHERE client_ip = '') AS n_unparsed, "
+    "count(*) AS n_after_dedup, "
+    f"count(*) FILTER (WHERE ({wall_clock_sql(strip_sql('datetime'))}) IS NULL) AS n_null_time, "
+    "count(*) FILTER (WHERE size_in_kb IS NULL) AS n_null_size, "
+    "count(*) FILTER (WHERE referer = 'NA') AS n_referer_na, "
+    "count(*) FILTER (WHERE user_agent = 'NA') AS n_agent_na "
+    f"FROM ({RAW_LAYER_SQL})"
+)
+LAYER_FUNNEL_COUNTS_SQL = _fill(LAYER_FUNNEL_COUNTS_SQL)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logtide.functions.parsing import FIELD_GROUPS, LOG_PATTERN
 from logtide.operators import amplify
 from logtide.operators.clean import cleansed_layer
 from logtide.operators.counts import hourly_across_devices
@@ -75,3 +76,73 @@ def amplified_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         ws.table("raw_log_details"),
     )
     return hourly_across_devices(cleansed_layer(raw))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the amplifier, over the sample log as a view.
+# Draws are the first 32 bits of the MD5 of 'seed:copy:row:rule', as in
+# ``uniform_draw``.
+# ---------------------------------------------------------------------------
+
+_SEED_PARSED = (
+    "SELECT line_no AS row_id, "
+    + ", ".join(
+        f"regexp_extract(value, '{LOG_PATTERN}', {g}) AS {name}" for name, g in FIELD_GROUPS.items()
+    )
+    + " FROM seed_lines"
+)
+
+_REPLICATED = (
+    f"SELECT CAST(c.copy AS INTEGER) AS copy, p.* FROM ({_SEED_PARSED}) p, "
+    f"(SELECT unnest(range(0, {COPIES})) AS copy) c"
+)
+
+
+def _draw_sql(rule: str, k: int) -> str:
+    key = f"concat_ws(':', {SEED}, copy, row_id, '{rule}')"
+    return f"(CAST(('0x' || substr(md5({key}), 1, 8)) AS BIGINT) % {k})"
+
+
+_TIMED = "regexp_full_match(split_part(datetime, ' ', 1), '[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')"
+_IPV4 = "regexp_full_match(client_ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')"
+_METHOD_RULE = "(row_id <= 300 AND row_id % 9 = 0)"
+_CLIENT_RULE = "(row_id <= 300 AND row_id % 10 = 0)"
+_DAY_RULE = "(row_id <= 300 AND row_id % 11 = 0)"
+
+
+def _hour_sql(dt: str) -> str:
+    return f"substr({dt}, 1, 12) || lpad(CAST({_draw_sql('hour', 12)} AS VARCHAR), 2, '0') || substr({dt}, 15)"
+
+
+def _day_sql(dt: str) -> str:
+    return f"lpad(CAST({_draw_sql('day', 22)} + 10 AS VARCHAR), 2, '0') || substr({dt}, 3)"
+
+
+def _amplified_sql(method: bool, client: bool, day: bool) -> str:
+    method_rule = _METHOD_RULE if method else "false"
+    client_rule = _CLIENT_RULE if client else "false"
+    day_rule = _DAY_RULE if day else "false"
+    hour_dt = f"CASE WHEN ({method_rule} OR {client_rule}) AND {_TIMED} THEN {_hour_sql('datetime')} ELSE datetime END"
+    new_dt = f"CASE WHEN {day_rule} AND {_TIMED} THEN {_day_sql('(' + hour_dt + ')')} ELSE ({hour_dt}) END"
+    return (
+        "SELECT copy, row_id, "
+        f"CASE WHEN {client_rule} AND {_IPV4} THEN "
+        "split_part(client_ip, '.', 1) || '.' || split_part(client_ip, '.', 2) || '.' || "
+        f"split_part(client_ip, '.', 3) || '.' || CAST({_draw_sql('octet', 255)} AS VARCHAR) "
+        "ELSE client_ip END AS client_ip, "
+        f"{new_dt} AS datetime, "
+        f"CASE WHEN {method_rule} AND method = 'GET' THEN 'POST' ELSE method END AS method, "
+        "request, status_code, size, referer, user_agent "
+        f"FROM ({_REPLICATED})"
+    )
+
+
+AMPLIFY_REPLICATE_SQL = _REPLICATED
+
+AMPLIFY_METHOD_SQL = _amplified_sql(method=True, client=False, day=False)
+
+AMPLIFY_CLIENT_SQL = _amplified_sql(method=False, client=True, day=False)
+
+AMPLIFY_DAY_SQL = _amplified_sql(method=False, client=False, day=True)
+
+AMPLIFY_LOG_JOB_SQL = _amplified_sql(method=True, client=True, day=True)
