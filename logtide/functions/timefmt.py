@@ -61,6 +61,11 @@ def log_time_utc(logged: Column) -> Column:
     return F.try_to_timestamp(strip_control(logged), F.lit(LOG_TIME_FORMAT + " Z"))
 
 
+def wall_clock_from_epoch(seconds: Column) -> Column:
+    """The wall-clock ``timestamp_ntz`` that is ``seconds`` after 1970-01-01 00:00:00."""
+    return _epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def wall_clock_epoch_seconds(wall: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock value, read as if UTC."""
     return (
