@@ -281,7 +281,7 @@ CLIENT_SESSIONS_SQL = (
     "count(*) AS n_requests, "
     "CAST(epoch(max(datetime)) - epoch(min(datetime)) AS BIGINT) AS duration_seconds FROM ("
     "SELECT *, sum(starts) OVER (PARTITION BY client_ip ORDER BY datetime "
-    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM ("
+    "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM ("
     "SELECT client_ip, datetime, CASE WHEN lag(datetime) OVER w IS NULL "
     "OR epoch(datetime) - epoch(lag(datetime) OVER w) > 1800 THEN 1 ELSE 0 END AS starts "
     "FROM cleansed_records WHERE client_ip IS NOT NULL AND datetime IS NOT NULL "
