@@ -15,12 +15,12 @@ from logtide.functions.parsing import FIELD_GROUPS, LOG_PATTERN
 from logtide.functions.text import SCRUB_CHARS
 from logtide.operators import clean, parse, quality
 from logtide.sources.catalog import replace_table
-from logtide.sources.tables import read_table
+from logtide.sources.tables import read_lines, read_table
 from logtide.workspace import fresh_workspace
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_lines")
+    return read_lines(spark, tables_dir)
 
 
 def _parsed(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
