@@ -230,3 +230,40 @@ def daily_bytes_per_client(cleansed: DataFrame) -> DataFrame:
             F.max("kb").alias("max_kb"),
         )
     )
+
+
+# Substrings, in lower case, by which automated agents identify themselves.
+AUTOMATED_AGENT_MARKERS = ("bot", "crawl", "spider", "fetch", "wget", "curl", "python-", "indexer")
+
+
+def automated_agent(agent: Column) -> Column:
+    """True when the user agent names itself a bot, crawler, spider or scripted client."""
+    return F.lower(agent).rlike("|".join(m.replace("-", "\\-") for m in AUTOMATED_AGENT_MARKERS))
+
+
+def bot_share_per_hour(cleansed: DataFrame) -> DataFrame:
+    """Per day_hour: all rows, rows from self-declared automated agents, and their share."""
+    return (
+        cleansed.select(_with_day_hour(cleansed), automated_agent(F.col("user_agent")).alias("bot"))
+        .groupBy("day_hour")
+        .agg(F.count(F.lit(1)).alias("count_of_records"), F.count_if(F.col("bot")).alias("n_automated"))
+        .withColumn("automated_share", F.col("n_automated") / F.col("count_of_records"))
+    )
+
+
+def status_class(status: Column) -> Column:
+    """'2xx' ... '5xx' for statuses 200-599, 'other' for the rest, NULL for NULL."""
+    return F.when(status.between(200, 599), F.concat((status / 100).cast("int").cast("string"), F.lit("xx"))).when(
+        status.isNotNull(), F.lit("other")
+    )
+
+
+def status_classes_per_day(cleansed: DataFrame) -> DataFrame:
+    """Per (day, status class): requests.  NULL day and NULL status form groups of their own."""
+    return (
+        cleansed.select(
+            timefmt.day_of(F.col("datetime")).alias("day"), status_class(F.col("status_code")).alias("status_class")
+        )
+        .groupBy("day", "status_class")
+        .agg(F.count(F.lit(1)).alias("count_of_records"))
+    )

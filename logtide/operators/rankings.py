@@ -8,7 +8,7 @@ of its clients in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions import timefmt
@@ -107,3 +107,33 @@ def heavy_hitter_clients(cleansed: DataFrame, threshold: float = 0.01) -> DataFr
         .select("client_ip", "n_requests", (F.col("n_requests") / total).alias("share"))
         .where(F.col("share") >= threshold)
     )
+
+
+# Scheme, optional user info, then the host of an absolute URL.
+_URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+
+
+def referer_host(referer: Column) -> Column:
+    """Lower-case host of an absolute referer URL; NULL for 'NA', NULL or a relative referer."""
+    return F.nullif(F.lower(F.regexp_extract(referer, _URL_HOST, 1)), F.lit(""))
+
+
+def top_referer_hosts_per_day(cleansed: DataFrame, k: int = 10) -> DataFrame:
+    """The k hosts that referred most requests per day, with the distinct clients they sent."""
+    per_client = (
+        cleansed.where(F.col("datetime").isNotNull())
+        .select(
+            timefmt.day_of(F.col("datetime")).alias("day"),
+            referer_host(F.col("referer")).alias("referer_host"),
+            "client_ip",
+        )
+        .where(F.col("referer_host").isNotNull())
+        .groupBy("day", "referer_host", "client_ip")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = per_client.groupBy("day", "referer_host").agg(
+        F.sum("n").cast("long").alias("n_requests"), F.count("client_ip").alias("n_clients")
+    )
+    return _top_per_day(counts, "referer_host", k).select(
+        "day", "rank", "referer_host", "n_requests", "n_clients"
+    )

@@ -122,6 +122,18 @@ def aggregate_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.aggregate_reconciliation(_cleansed(spark, tables_dir))
 
 
+def top_referer_hosts_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_referer_hosts_per_day(_cleansed(spark, tables_dir))
+
+
+def bot_share_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counts.bot_share_per_hour(_cleansed(spark, tables_dir))
+
+
+def status_classes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counts.status_classes_per_day(_cleansed(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above, over the cleansed table as a
 # view.  Approximate reports (distinct estimate, percentiles) have none.
@@ -340,3 +352,27 @@ AGGREGATE_RECONCILIATION_SQL = (
     "sum(no_get + no_post + no_head) AS per_device_methods "
     f"FROM ({HOURLY_PER_DEVICE_SQL}) GROUP BY ALL) p ON a.day_hour IS NOT DISTINCT FROM p.day_hour"
 )
+
+TOP_REFERER_HOSTS_PER_DAY_SQL = (
+    "SELECT day, CAST(rank AS INTEGER) AS rank, referer_host, n_requests, n_clients FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_requests DESC, referer_host) AS rank "
+    "FROM (SELECT day, referer_host, count(*) AS n_requests, count(DISTINCT client_ip) AS n_clients "
+    "FROM (SELECT CAST(datetime AS DATE) AS day, client_ip, nullif(lower(regexp_extract(referer, "
+    "'^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)', 1)), '') AS referer_host "
+    "FROM cleansed_records WHERE datetime IS NOT NULL) WHERE referer_host IS NOT NULL GROUP BY ALL)) "
+    "WHERE rank <= 10"
+)
+
+BOT_SHARE_PER_HOUR_SQL = (
+    "SELECT day_hour, count_of_records, n_automated, n_automated / count_of_records AS automated_share "
+    f"FROM (SELECT {_DAY_HOUR} AS day_hour, count(*) AS count_of_records, "
+    "count(*) FILTER (WHERE regexp_matches(lower(user_agent), "
+    "'bot|crawl|spider|fetch|wget|curl|python\\-|indexer')) AS n_automated "
+    "FROM cleansed_records GROUP BY ALL)"
+)
+
+STATUS_CLASSES_PER_DAY_SQL = (
+    "SELECT CAST(datetime AS DATE) AS day, CASE WHEN status_code BETWEEN 200 AND 599 "
+    "THEN CAST(status_code // 100 AS VARCHAR) || 'xx' WHEN status_code IS NOT NULL THEN 'other' END "
+    "AS status_class, count(*) AS count_of_records FROM cleansed_records GROUP BY ALL"
+)
