@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtide.functions import text, timefmt
-from logtide.operators.clean import bytes_to_kb, cleansed_layer, mark_missing, raw_layer, scrub_request
-from logtide.operators.counts import hourly_across_devices, hourly_per_device
-from logtide.operators.parse import dedup_requests, parse_access_log, unparsed_lines
+from logtide.operators.clean import bytes_to_kb, flag_referer, mark_missing, normalize_fields, raw_layer, scrub_request
+from logtide.operators.clean import parse_log_time as clean_parse_log_time
+from logtide.operators.parse import dedup_requests, is_parsed, parse_access_log, unparsed_lines
 from logtide.operators.quality import late_arrivals
 from logtide.schemas import DEDUP_KEY, RAW
 from logtide.streaming.lines import changelog_sink, read_batches, write_batch_partition
@@ -38,17 +38,44 @@ def _start(stream: DataFrame, checkpoint: str, available_now: bool, **sink) -> S
     return writer.outputMode("append").format("parquet").option("path", sink["path"]).start()
 
 
-def hourly_counts(lines: DataFrame, per_device: bool) -> DataFrame:
+def hourly_counts(lines: DataFrame, per_device: bool, unparsed_spread: int = 64) -> DataFrame:
     """Streaming hourly counts of new requests: dedup state for the whole stream, then counts.
 
     Every field the counts depend on (client, time text, method) is part of
     the dedup key, so which line of a key survives does not matter and the
     built-in streaming dedup serves; its state remembers every key, however
     late it comes again.  Late lines are counted in their own hour.
+
+    Streaming dedup cannot reduce rows before its shuffle, and all unparsed
+    lines share one key, so they are spread over ``unparsed_spread`` salted
+    keys; the counts then add one row for "some unparsed line was seen"
+    instead of one per salt, which keeps the result exact.
     """
-    first = parse_access_log(lines).dropDuplicates(list(DEDUP_KEY))
-    cleansed = cleansed_layer(raw_layer(first))
-    return hourly_per_device(cleansed) if per_device else hourly_across_devices(cleansed)
+    unparsed = ~is_parsed()
+    salted = (
+        parse_access_log(lines)
+        .withColumn("_unparsed", unparsed)
+        .withColumn(
+            "_salt",
+            F.when(unparsed, F.pmod(F.xxhash64("row_id"), F.lit(unparsed_spread))).otherwise(F.lit(0)),
+        )
+    )
+    first = salted.dropDuplicates([*DEDUP_KEY, "_salt"])
+    cleansed = flag_referer(clean_parse_log_time(normalize_fields(raw_steps(first))))
+    flag = F.col("_unparsed")
+    keys = [timefmt.day_hour_of(F.col("datetime")).alias("day_hour")]
+    if per_device:
+        keys.append(F.col("client_ip"))
+    method = F.col("method")
+    counted = [
+        (F.count_if(~flag) + F.coalesce(F.max(flag.cast("long")), F.lit(0))).alias("count_of_records"),
+        F.count_if(method == "GET").alias("no_get"),
+        F.count_if(method == "POST").alias("no_post"),
+        F.count_if(method == "HEAD").alias("no_head"),
+    ]
+    if not per_device:
+        counted.insert(0, F.count("client_ip").alias("no_of_clients"))
+    return cleansed.groupBy(*keys).agg(*counted)
 
 
 def start_hourly_counts(
