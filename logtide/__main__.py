@@ -32,10 +32,13 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument("--log", required=True, help="folder of text log files")
     raw.add_argument("--out", required=True, help="folder for the single headed CSV file")
     raw.add_argument("--table", default=layers.RAW_TABLE)
+    raw.add_argument("--csv-files", choices=("one", "many"), default="one",
+                     help="one CSV file (default) or one per task for large logs")
     cleansed = jobs.add_parser("cleansed-layer", help="raw layer -> cleansed layer")
     cleansed.add_argument("--raw", required=True, help="raw-layer CSV folder")
     cleansed.add_argument("--out", required=True)
     cleansed.add_argument("--table", default=layers.CLEANSED_TABLE)
+    cleansed.add_argument("--csv-files", choices=("one", "many"), default="one")
     curated = jobs.add_parser("curated-layer", help="cleansed layer -> curated layer")
     curated.add_argument("--cleansed", required=True, help="cleansed-layer CSV folder")
     curated.add_argument("--out", required=True)
@@ -60,10 +63,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"logtide-{args.job}").getOrCreate()
     if args.job == "raw-layer":
         lines = read_text_log(spark, args.log)
-        out = layers.run_raw_layer(lines, args.out, args.table, id_col="row_id", order_by=FILE_ORDER)
+        out = layers.run_raw_layer(
+            lines, args.out, args.table, id_col="row_id", order_by=FILE_ORDER,
+            single_csv=args.csv_files == "one",
+        )
         print(f"{args.table}: {out.row_count.first()[0]} rows")
     elif args.job == "cleansed-layer":
-        out = layers.run_cleansed_layer(read_csv(spark, args.raw, RAW_TEXT), args.out, args.table)
+        out = layers.run_cleansed_layer(
+            read_csv(spark, args.raw, RAW_TEXT), args.out, args.table, single_csv=args.csv_files == "one"
+        )
         print(f"{args.table}: {out.row_count.first()[0]} rows")
     elif args.job == "curated-layer":
         out = layers.run_curated_layer(read_csv(spark, args.cleansed, CLEANSED), args.out, args.table)

@@ -1,6 +1,6 @@
 """Field cleaning: the raw-layer steps, the cleansed conversion and curation.
 
-Kept on purpose from the original job, because they decide counts: the
+Kept on purpose, because they decide the published counts: the
 scrub set deletes exactly ``" # $ % & , - . = ? |`` (slash and plus stay),
 '-' becomes 'NA' only as a whole cell, the logged offset is dropped rather
 than applied, and a NULL referer is flagged 'Y'.

@@ -59,23 +59,28 @@ def run_raw_layer(
     table: str,
     id_col: str = "line_id",
     order_by: Sequence[str] = ("received_at", "row_id"),
+    single_csv: bool = True,
 ) -> LayerOutput:
-    """Build the raw layer, replace ``table``, write one headed CSV file, count the table.
+    """Build the raw layer, replace ``table``, write headed CSV, count the table.
 
-    Side output ``profile``: the NULL-or-NaN count per column of the layer.
+    The CSV is one file by default, the hand-over a single reader expects;
+    ``single_csv=False`` writes one file per task for large layers.  Side
+    output ``profile``: the NULL-or-NaN count per column of the layer.
     """
     written = replace_table(raw_rows(lines, id_col, order_by), table)
     if csv_folder:
-        write_csv(written, csv_folder, single_file=True)
+        write_csv(written, csv_folder, single_file=single_csv)
     spark = written.sparkSession
     return LayerOutput(written, table_row_count(spark, table), {"profile": profile_null_nan(written)})
 
 
-def run_cleansed_layer(raw: DataFrame, csv_folder: str | None, table: str) -> LayerOutput:
-    """Convert raw-layer rows (text or typed), replace ``table``, write one CSV file, count."""
+def run_cleansed_layer(
+    raw: DataFrame, csv_folder: str | None, table: str, single_csv: bool = True
+) -> LayerOutput:
+    """Convert raw-layer rows (text or typed), replace ``table``, write CSV (one file by default), count."""
     written = replace_table(cleansed_layer(raw), table)
     if csv_folder:
-        write_csv(written, csv_folder, single_file=True)
+        write_csv(written, csv_folder, single_file=single_csv)
     return LayerOutput(written, table_row_count(written.sparkSession, table))
 
 

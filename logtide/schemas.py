@@ -111,7 +111,7 @@ AMPLIFIED = T.StructType(
     [T.StructField("copy", T.IntegerType())] + list(PARSED.fields)
 )
 
-# Column names the original job published, for exports that must keep them.
+# Column names of earlier published exports, for consumers that still expect them.
 LEGACY_NAMES = {
     "client_ip": "client/ip",
     "size_in_kb": "size_in_KB",

@@ -24,17 +24,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster the setting is required, since executors and restarts must all see
     the same folder.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="logtide-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="logtide-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

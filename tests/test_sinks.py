@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logtide.plans import jobs
 from logtide.schemas import RAW
 from logtide.sources.catalog import read_day_partitions, replace_table, write_day_partitions
-from logtide.sources.csv_files import read_csv, write_csv
+from logtide.sources.csv_files import read_csv, with_legacy_names, write_csv
 from logtide.sources.text_log import read_text_log
 
 
@@ -64,3 +64,8 @@ def test_text_log_reader(spark):
 
 def test_csv_round_trip_query_matches_layer(spark, small_dir):
     assert jobs.layer_csv_round_trip(spark, small_dir).count() == jobs.raw_layer_job(spark, small_dir).count()
+
+
+def test_legacy_names_on_export(spark):
+    df = spark.createDataFrame([(1, "a", 0.5, "Y")], "row_id long, client_ip string, size_in_kb double, referer_present string")
+    assert with_legacy_names(df).columns == ["row_id", "client/ip", "size_in_KB", "referer_present(Y/N)"]
