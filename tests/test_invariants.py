@@ -107,3 +107,20 @@ def test_top_clients_are_ranked(spark, small_dir):
         assert len(rows) <= 10
         keys = [(-r.n_requests, r.client_ip) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_reports_ignore_the_session_time_zone(spark, small_dir):
+    # The small log spans 10 March 2024, when 02:00-03:00 does not exist in New York.
+    queries = (reports.hourly_grid_filled, reports.hour_bucket, reports.client_sessions)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            results[zone] = [
+                _rows(q(spark, small_dir).select([F.col(c).cast("string") for c in q(spark, small_dir).columns]))
+                for q in queries
+            ]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["America/New_York"]
