@@ -124,3 +124,31 @@ def test_reports_ignore_the_session_time_zone(spark, small_dir):
         finally:
             spark.conf.set("spark.sql.session.timeZone", before)
     assert results["UTC"] == results["America/New_York"]
+
+
+def _python_hour(text):
+    """Brute-force hour key of a logged time: 'yyyy-MM-dd H', or None if invalid."""
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    prefix = text.strip().split(" ")[0]
+    if not re.fullmatch(r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}", prefix):
+        return None
+    try:
+        t = dt.datetime.strptime(prefix, "%d/%b/%Y:%H:%M:%S")
+    except ValueError:
+        return None
+    return f"{t:%Y-%m-%d} {t.hour}"
+
+
+def test_amplified_hourly_counts_brute_force(spark, small_dir):
+    rows = load_test.amplify_log_job(spark, small_dir).collect()
+    keys = {(r.client_ip, r.datetime, r.method) for r in rows}
+    want = {}
+    for client, when, method in keys:
+        hour = _python_hour(when) if client != "" else None
+        want[hour] = want.get(hour, 0) + 1
+    got = {r.day_hour: r.count_of_records for r in load_test.amplified_hourly_counts(spark, small_dir).collect()}
+    assert got == want
