@@ -43,6 +43,17 @@ def parse_access_log(lines: DataFrame, id_col: str = "line_id", keep: Sequence[s
     return split.select(*keep, "row_id", F.inline(F.array(fields)))
 
 
+def assign_row_id(lines: DataFrame, id_col: str | None = None) -> DataFrame:
+    """Add ``row_id``: the caller's ordinal column when given, else a unique id from the scan.
+
+    ``monotonically_increasing_id`` is unique and grows with the position of
+    a row in its partition; it is not consecutive, and it changes with the
+    split size, so keep a stored ordinal wherever the input has one.
+    """
+    ident = F.col(id_col) if id_col else F.monotonically_increasing_id()
+    return lines.withColumn("row_id", ident.cast("long"))
+
+
 def is_parsed() -> F.Column:
     """True for rows that came from a line fitting the layout.
 

@@ -69,3 +69,17 @@ def test_csv_round_trip_query_matches_layer(spark, small_dir):
 def test_legacy_names_on_export(spark):
     df = spark.createDataFrame([(1, "a", 0.5, "Y")], "row_id long, client_ip string, size_in_kb double, referer_present string")
     assert with_legacy_names(df).columns == ["row_id", "client/ip", "size_in_KB", "referer_present(Y/N)"]
+
+
+def test_inferred_csv_and_row_ids(spark):
+    from logtide.operators.parse import assign_row_id
+    from logtide.sources.csv_files import read_csv_inferred
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([(1, "200", 0.5), (2, "404", None)], "row_id long, status_code string, size_in_kb double")
+    write_csv(df, folder)
+    inferred = read_csv_inferred(spark, folder)
+    assert dict(inferred.dtypes) == {"row_id": "int", "status_code": "int", "size_in_kb": "double"}
+    ids = [r.row_id for r in assign_row_id(inferred.drop("row_id")).collect()]
+    assert len(set(ids)) == 2
+    assert [r.row_id for r in assign_row_id(df, "row_id").orderBy("row_id").collect()] == [1, 2]
