@@ -48,7 +48,7 @@ def replicate(parsed: DataFrame, copies: int = 3, copies_per_task: int = 1000) -
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1).cast("int"))).alias("_chunk"), *parsed.columns
     )
     if chunks > 1:
-        chunked = chunked.repartition(chunks, "_chunk")
+        chunked = chunked.repartitionByRange(chunks, "_chunk")
     first = (F.col("_chunk") * copies_per_task).cast("int")
     last = (F.least(first + copies_per_task, F.lit(copies)) - 1).cast("int")
     return chunked.select(
