@@ -2,7 +2,9 @@
 
 State lives in one folder:
 
-* ``keys/batch_day=D``: the dedup keys first seen in day D's lines;
+* ``keys/key_day=K/batch_day=D``: the dedup keys first seen in day D's lines,
+  by the logged day K of the key, so that a batch reads only the stored keys
+  of the logged days its own lines fall on;
 * ``hourly/version=N``: the hourly across-client table after N batches;
 * ``ledger``: one row per applied day with the version it produced.
 
@@ -25,6 +27,7 @@ from logtide.operators.clean import cleansed_layer, raw_layer
 from logtide.operators.counts import hourly_across_devices
 from logtide.operators.parse import dedup_requests, parse_access_log
 from logtide.schemas import ACROSS_DEVICES, DEDUP_KEY
+from logtide.streaming.lines import key_day, on_days
 
 COUNT_COLUMNS = ("no_of_clients", "count_of_records", "no_get", "no_post", "no_head")
 
@@ -83,25 +86,30 @@ class HourlyMerge:
         version = len(applied) + 1
         batch = lines.where(receive_day(F.col("received_at")) == F.lit(day))
         parsed = parse_access_log(batch, keep=["received_at"])
-        survivors = dedup_requests(parsed).withColumn("dedup_key", F.struct(*DEDUP_KEY))
-        seen = _read(self.spark, self.keys_path)
-        if seen is not None:
-            earlier = [d for d, _ in applied]
-            seen = seen.where(F.col("batch_day").isin(earlier)) if earlier else None
-        new = survivors if seen is None else survivors.join(
-            seen.select("dedup_key"), "dedup_key", "left_anti"
+        survivors = (
+            dedup_requests(parsed)
+            .withColumn("dedup_key", F.struct(*DEDUP_KEY))
+            .withColumn("key_day", key_day(F.col("datetime")))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        key_days = [r.key_day for r in survivors.select("key_day").distinct().collect()]
+        seen = _read(self.spark, self.keys_path)
+        earlier = [d for d, _ in applied]
+        new = survivors
+        if seen is not None and earlier:
+            seen = on_days(seen, key_days).where(F.col("batch_day").isin(earlier))
+            new = survivors.join(seen.select("dedup_key"), "dedup_key", "left_anti")
         # The day's new requests feed both the key store and the counts.
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
         (
-            new.select("dedup_key")
+            new.select("dedup_key", "key_day")
             .withColumn("batch_day", F.lit(day))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_day")
+            .partitionBy("key_day", "batch_day")
             .parquet(self.keys_path)
         )
-        counts = hourly_across_devices(cleansed_layer(raw_layer(new.drop("dedup_key"))))
+        counts = hourly_across_devices(cleansed_layer(raw_layer(new.drop("dedup_key", "key_day"))))
         merged = (
             self.current()
             .unionByName(counts)
@@ -120,6 +128,7 @@ class HourlyMerge:
         ).write.mode("append").parquet(self.ledger_path)
         self._ledger.append((day, version))
         new.unpersist()
+        survivors.unpersist()
         return True
 
     def apply_pending(self, lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ a job again with the same checkpoint to continue where it stopped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +20,7 @@ from logtide.operators.clean import parse_log_time as clean_parse_log_time
 from logtide.operators.parse import dedup_requests, is_parsed, parse_access_log, unparsed_lines
 from logtide.operators.quality import late_arrivals
 from logtide.schemas import DEDUP_KEY, RAW
-from logtide.streaming.lines import changelog_sink, read_batches, write_batch_partition
+from logtide.streaming.lines import changelog_sink, key_day, on_days, read_batches, write_batch_partition
 
 PER_DEVICE_KEY = ("day_hour", "client_ip")
 ACROSS_KEY = ("day_hour",)
@@ -103,19 +104,29 @@ def start_raw_layer_ingest(
     Within a batch the earliest line of a key (received_at, then line_id)
     survives, by a partial aggregation that absorbs hot keys; keys already
     stored by earlier batches are removed by an anti join on the stored keys.
-    A replayed batch overwrites its own partition, so no row is appended
-    twice.  The stored rows carry their original parsed key in ``dedup_key``.
+    A replayed batch overwrites its own partitions, so no row is appended
+    twice.  The stored rows carry their original parsed key in ``dedup_key``
+    and are partitioned by the key's logged day, so each batch reads only the
+    stored keys of the few days its lines fall on, not the whole history.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_access_log(batch, keep=["received_at"])
-        survivors = dedup_requests(parsed).withColumn("dedup_key", F.struct(*DEDUP_KEY))
-        rows = raw_steps(survivors).select(*RAW.fieldNames(), "dedup_key")
+        survivors = (
+            dedup_requests(parsed)
+            .withColumn("dedup_key", F.struct(*DEDUP_KEY))
+            .withColumn("key_day", key_day(F.col("datetime")))
+        )
+        rows = raw_steps(survivors).select(*RAW.fieldNames(), "dedup_key", "key_day")
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        days = [r.key_day for r in rows.select("key_day").distinct().collect()]
         seen = read_batches(spark, table_folder, before=batch_id)
+        new = rows
         if seen is not None:
-            rows = rows.join(seen.select("dedup_key"), "dedup_key", "left_anti")
-        write_batch_partition(rows, batch_id, table_folder)
+            new = rows.join(on_days(seen, days).select("dedup_key"), "dedup_key", "left_anti")
+        write_batch_partition(new, batch_id, table_folder, partition_by=["key_day"])
+        rows.unpersist()
 
     return _start(lines, checkpoint, available_now, foreach_batch=ingest)
 
