@@ -267,3 +267,19 @@ def status_classes_per_day(cleansed: DataFrame) -> DataFrame:
         .groupBy("day", "status_class")
         .agg(F.count(F.lit(1)).alias("count_of_records"))
     )
+
+
+def client_activity_span(cleansed: DataFrame) -> DataFrame:
+    """Per client: first and last timed request, requests, and the days it was active."""
+    wall = F.col("datetime")
+    per_day = (
+        cleansed.where(F.col("client_ip").isNotNull() & wall.isNotNull())
+        .groupBy("client_ip", timefmt.day_of(wall).alias("day"))
+        .agg(F.min(wall).alias("first"), F.max(wall).alias("last"), F.count(F.lit(1)).alias("n"))
+    )
+    return per_day.groupBy("client_ip").agg(
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        F.sum("n").cast("long").alias("n_requests"),
+        F.count(F.lit(1)).alias("active_days"),
+    )

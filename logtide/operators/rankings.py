@@ -137,3 +137,24 @@ def top_referer_hosts_per_day(cleansed: DataFrame, k: int = 10) -> DataFrame:
     return _top_per_day(counts, "referer_host", k).select(
         "day", "rank", "referer_host", "n_requests", "n_clients"
     )
+
+
+def top_error_targets_per_day(cleansed: DataFrame, k: int = 10) -> DataFrame:
+    """The k targets with most 4xx/5xx responses per day: broken links and probes.
+
+    n_requests counts the failing rows, n_clients the distinct clients behind
+    them; ties go to the target in code-point order.
+    """
+    failing = F.col("status_code").between(400, 599)
+    per_client = (
+        cleansed.where(F.col("datetime").isNotNull() & F.col("request").isNotNull() & failing)
+        .select(timefmt.day_of(F.col("datetime")).alias("day"), "request", "client_ip")
+        .groupBy("day", "request", "client_ip")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = per_client.groupBy("day", "request").agg(
+        F.sum("n").cast("long").alias("n_requests"), F.count("client_ip").alias("n_clients")
+    )
+    return _top_per_day(counts, "request", k).select(
+        "day", "rank", "request", "n_requests", "n_clients"
+    )

@@ -134,6 +134,14 @@ def status_classes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.status_classes_per_day(_cleansed(spark, tables_dir))
 
 
+def top_error_targets_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_error_targets_per_day(_cleansed(spark, tables_dir))
+
+
+def client_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counts.client_activity_span(_cleansed(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above, over the cleansed table as a
 # view.  Approximate reports (distinct estimate, percentiles) have none.
@@ -376,3 +384,18 @@ STATUS_CLASSES_PER_DAY_SQL = (
     "THEN CAST(status_code // 100 AS VARCHAR) || 'xx' WHEN status_code IS NOT NULL THEN 'other' END "
     "AS status_class, count(*) AS count_of_records FROM cleansed_records GROUP BY ALL"
 )
+
+TOP_ERROR_TARGETS_PER_DAY_SQL = (
+    "SELECT day, CAST(rank AS INTEGER) AS rank, request, n_requests, n_clients FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_requests DESC, request) AS rank "
+    "FROM (SELECT CAST(datetime AS DATE) AS day, request, count(*) AS n_requests, "
+    "count(DISTINCT client_ip) AS n_clients FROM cleansed_records "
+    "WHERE datetime IS NOT NULL AND request IS NOT NULL AND status_code BETWEEN 400 AND 599 "
+    "GROUP BY ALL)) WHERE rank <= 10"
+)
+
+CLIENT_ACTIVITY_SPAN_SQL = (
+    "SELECT client_ip, min(datetime) AS first_seen, max(datetime) AS last_seen, "
+    "count(*) AS n_requests, count(DISTINCT CAST(datetime AS DATE)) AS active_days "
+    "FROM cleansed_records WHERE client_ip IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL"
+)
