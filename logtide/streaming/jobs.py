@@ -31,12 +31,30 @@ def raw_steps(deduplicated: DataFrame) -> DataFrame:
     return mark_missing(bytes_to_kb(scrub_request(deduplicated)))
 
 
-def _start(stream: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
+def _start(
+    stream: DataFrame, checkpoint: str, available_now: bool, state_partitions: int | None = None, **sink
+) -> StreamingQuery:
+    """Start ``stream`` with its checkpoint.
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    checkpoint (a restart keeps the number stored in it); it only applies
+    while the query starts, and the session setting is restored after.
+    """
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     if "foreach_batch" in sink:
-        return writer.outputMode(sink.get("mode", "append")).foreachBatch(sink["foreach_batch"]).start()
-    return writer.outputMode("append").format("parquet").option("path", sink["path"]).start()
+        writer = writer.outputMode(sink.get("mode", "append")).foreachBatch(sink["foreach_batch"])
+    else:
+        writer = writer.outputMode("append").format("parquet").option("path", sink["path"])
+    if state_partitions is None:
+        return writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def hourly_counts(lines: DataFrame, per_device: bool, unparsed_spread: int = 64) -> DataFrame:
@@ -80,7 +98,8 @@ def hourly_counts(lines: DataFrame, per_device: bool, unparsed_spread: int = 64)
 
 
 def start_hourly_counts(
-    lines: DataFrame, result_folder: str, checkpoint: str, per_device: bool, available_now: bool = True
+    lines: DataFrame, result_folder: str, checkpoint: str, per_device: bool, available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the hourly table current: each batch's changed hours go to a changelog.
 
@@ -91,6 +110,7 @@ def start_hourly_counts(
         hourly_counts(lines, per_device),
         checkpoint,
         available_now,
+        state_partitions,
         foreach_batch=changelog_sink(result_folder),
         mode="update",
     )
@@ -196,9 +216,12 @@ def watermarked_hourly_counts(lines: DataFrame, lateness: str = "2 hours") -> Da
 
 def start_watermarked_hourly_counts(
     lines: DataFrame, result_folder: str, checkpoint: str, lateness: str = "2 hours",
-    available_now: bool = True,
+    available_now: bool = True, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    return _start(watermarked_hourly_counts(lines, lateness), checkpoint, available_now, path=result_folder)
+    return _start(
+        watermarked_hourly_counts(lines, lateness), checkpoint, available_now, state_partitions,
+        path=result_folder,
+    )
 
 
 def dedup_within_lateness(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
@@ -214,6 +237,9 @@ def dedup_within_lateness(lines: DataFrame, lateness: str = "2 hours") -> DataFr
 
 def start_dedup_within_lateness(
     lines: DataFrame, table_folder: str, checkpoint: str, lateness: str = "2 hours",
-    available_now: bool = True,
+    available_now: bool = True, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    return _start(dedup_within_lateness(lines, lateness), checkpoint, available_now, path=table_folder)
+    return _start(
+        dedup_within_lateness(lines, lateness), checkpoint, available_now, state_partitions,
+        path=table_folder,
+    )
