@@ -7,8 +7,9 @@
     python -m logtide amplify --seed SEED_TABLE --out LOG_FOLDER --copies N [--seed-value S]
 
 Run them with spark-submit on a cluster; paths may be any Hadoop-compatible
-location.  Each job hands over to the next through headed CSV folders, as
-the layers always have, and replaces its catalog table.
+location.  Each job hands over to the next through headed CSV folders and
+publishes a catalog table.  Existing output folders and tables are an error
+unless ``--replace`` is given, in which case they are overwritten.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from logtide.sources.text_log import read_text_log
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logtide")
+    parser.add_argument("--replace", action="store_true", help="overwrite existing outputs")
     jobs = parser.add_subparsers(dest="job", required=True)
     raw = jobs.add_parser("raw-layer", help="text log -> raw layer")
     raw.add_argument("--log", required=True, help="folder of text log files")
@@ -65,27 +67,31 @@ def main(argv: list[str] | None = None) -> int:
         lines = read_text_log(spark, args.log)
         out = layers.run_raw_layer(
             lines, args.out, args.table, id_col="row_id", order_by=FILE_ORDER,
-            single_csv=args.csv_files == "one",
+            single_csv=args.csv_files == "one", replace=args.replace,
         )
         print(f"{args.table}: {out.row_count.first()[0]} rows")
     elif args.job == "cleansed-layer":
         out = layers.run_cleansed_layer(
-            read_csv(spark, args.raw, RAW_TEXT), args.out, args.table, single_csv=args.csv_files == "one"
+            read_csv(spark, args.raw, RAW_TEXT), args.out, args.table,
+            single_csv=args.csv_files == "one", replace=args.replace,
         )
         print(f"{args.table}: {out.row_count.first()[0]} rows")
     elif args.job == "curated-layer":
-        out = layers.run_curated_layer(read_csv(spark, args.cleansed, CLEANSED), args.out, args.table)
+        out = layers.run_curated_layer(
+            read_csv(spark, args.cleansed, CLEANSED), args.out, args.table, replace=args.replace
+        )
         print(f"{args.table}: {out.row_count.first()[0]} rows")
     elif args.job == "aggregate-layer":
         out = layers.run_aggregate_layer(
             read_csv(spark, args.cleansed, CLEANSED),
             args.per_device, args.across, args.per_device_table, args.across_table,
+            replace=args.replace,
         )
         print(f"{args.per_device_table}: {out.per_device.row_count.first()[0]} rows")
         print(f"{args.across_table}: {out.across_devices.row_count.first()[0]} rows")
     elif args.job == "amplify":
         seed = spark.read.parquet(args.seed).select("line_no", "value")
-        rows = run_amplify_log(seed, args.out, args.table, args.copies, args.seed_value)
+        rows = run_amplify_log(seed, args.out, args.table, args.copies, args.seed_value, replace=args.replace)
         print(f"{args.table}: {rows.count()} rows")
     return 0
 

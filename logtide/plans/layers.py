@@ -60,6 +60,7 @@ def run_raw_layer(
     id_col: str = "line_id",
     order_by: Sequence[str] = ("received_at", "row_id"),
     single_csv: bool = True,
+    replace: bool = True,
 ) -> LayerOutput:
     """Build the raw layer, replace ``table``, write headed CSV, count the table.
 
@@ -67,28 +68,30 @@ def run_raw_layer(
     ``single_csv=False`` writes one file per task for large layers.  Side
     output ``profile``: the NULL-or-NaN count per column of the layer.
     """
-    written = replace_table(raw_rows(lines, id_col, order_by), table)
+    written = replace_table(raw_rows(lines, id_col, order_by), table, replace)
     if csv_folder:
-        write_csv(written, csv_folder, single_file=single_csv)
+        write_csv(written, csv_folder, single_file=single_csv, replace=replace)
     spark = written.sparkSession
     return LayerOutput(written, table_row_count(spark, table), {"profile": profile_null_nan(written)})
 
 
 def run_cleansed_layer(
-    raw: DataFrame, csv_folder: str | None, table: str, single_csv: bool = True
+    raw: DataFrame, csv_folder: str | None, table: str, single_csv: bool = True, replace: bool = True
 ) -> LayerOutput:
     """Convert raw-layer rows (text or typed), replace ``table``, write CSV (one file by default), count."""
-    written = replace_table(cleansed_layer(raw), table)
+    written = replace_table(cleansed_layer(raw), table, replace)
     if csv_folder:
-        write_csv(written, csv_folder, single_file=single_csv)
+        write_csv(written, csv_folder, single_file=single_csv, replace=replace)
     return LayerOutput(written, table_row_count(written.sparkSession, table))
 
 
-def run_curated_layer(cleansed: DataFrame, csv_folder: str | None, table: str) -> LayerOutput:
+def run_curated_layer(
+    cleansed: DataFrame, csv_folder: str | None, table: str, replace: bool = True
+) -> LayerOutput:
     """Publish the cleansed rows without referer: CSV files in parallel, the table, its count."""
-    written = replace_table(curate(cleansed), table)
+    written = replace_table(curate(cleansed), table, replace)
     if csv_folder:
-        write_csv(written, csv_folder)
+        write_csv(written, csv_folder, replace=replace)
     return LayerOutput(written, table_row_count(written.sparkSession, table))
 
 
@@ -105,6 +108,7 @@ def run_aggregate_layer(
     across_folder: str | None,
     per_device_table: str,
     across_table: str,
+    replace: bool = True,
 ) -> AggregateOutput:
     """Hourly counts per client and across clients, each as CSV and as a table.
 
@@ -112,12 +116,12 @@ def run_aggregate_layer(
     output: the NULL profile of the cleansed rows with their derived columns.
     """
     spark = cleansed.sparkSession
-    per_device = replace_table(hourly_per_device(cleansed), per_device_table)
-    across = replace_table(hourly_across_devices(cleansed), across_table)
+    per_device = replace_table(hourly_per_device(cleansed), per_device_table, replace)
+    across = replace_table(hourly_across_devices(cleansed), across_table, replace)
     if per_device_folder:
-        write_csv(per_device, per_device_folder)
+        write_csv(per_device, per_device_folder, replace=replace)
     if across_folder:
-        write_csv(across, across_folder)
+        write_csv(across, across_folder, replace=replace)
     return AggregateOutput(
         LayerOutput(per_device, table_row_count(spark, per_device_table)),
         LayerOutput(across, table_row_count(spark, across_table)),

@@ -44,7 +44,8 @@ def amplify_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_amplify_log(
-    seed_lines: DataFrame, log_folder: str, table: str, copies: int = COPIES, seed: int = SEED
+    seed_lines: DataFrame, log_folder: str, table: str, copies: int = COPIES, seed: int = SEED,
+    replace: bool = True,
 ) -> DataFrame:
     """Amplify ``seed_lines`` (line_no, value), store the rows in ``table``, append them as text.
 
@@ -52,7 +53,7 @@ def run_amplify_log(
     with protocol HTTP/1.1; unparsed sample lines are written as they were.
     """
     parsed = parse_access_log(seed_lines, id_col="line_no")
-    stored = replace_table(amplify.amplify(parsed, copies, seed), table)
+    stored = replace_table(amplify.amplify(parsed, copies, seed), table, replace)
     originals = seed_lines.select(seed_lines["line_no"].alias("row_id"), "value")
     write_text_log(amplify.render_lines(stored, originals).select("value"), log_folder)
     return stored

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, replace: bool = True) -> DataFrame:
     """Drop and recreate the managed table ``name`` with the rows of ``df``.
 
     Returns the table as it now stands in the catalog, so that later steps
-    read the written data instead of recomputing ``df``.
+    read the written data instead of recomputing ``df``.  Without
+    ``replace``, an existing table is an error and is left untouched.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    df.write.mode("overwrite" if replace else "errorifexists").format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
 

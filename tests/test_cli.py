@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from logtide.__main__ import main
@@ -45,3 +46,8 @@ def test_layer_jobs_chain_through_files(spark, small_dir):
     assert chained.count() == got.count()
     assert spark.table("cli_curated").count() == spark.table("cli_cleansed").count()
     assert spark.table("cli_raw").where(F.col("client_ip") == "").count() <= 1
+    # Existing outputs are kept unless replacing is asked for.
+    with pytest.raises(Exception):
+        main(["curated-layer", "--cleansed", cleansed, "--out", curated, "--table", "cli_curated"])
+    assert main(["--replace", "curated-layer", "--cleansed", cleansed, "--out", curated, "--table", "cli_curated"]) == 0
+    assert spark.table("cli_curated").count() == spark.table("cli_cleansed").count()
