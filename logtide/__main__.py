@@ -5,6 +5,14 @@
     python -m logtide curated-layer --cleansed CLEANSED_CSV_FOLDER --out CSV_FOLDER [--table NAME]
     python -m logtide aggregate-layer --cleansed CLEANSED_CSV_FOLDER --per-device DIR --across DIR
     python -m logtide amplify --seed SEED_TABLE --out LOG_FOLDER --copies N [--seed-value S]
+    python -m logtide stream JOB --landing FOLDER --out FOLDER --checkpoint FOLDER [--continuous]
+    python -m logtide incremental-merge --lines LINES_TABLE --state FOLDER
+
+``stream`` runs one streaming job (hourly-across, hourly-per-device,
+raw-ingest, quarantine, late-arrivals, watermarked-hourly, dedup-watermark)
+over a landing folder of Parquet line files; without ``--continuous`` it
+processes what has arrived and stops, and a later run continues from the
+checkpoint.
 
 Run them with spark-submit on a cluster; paths may be any Hadoop-compatible
 location.  Each job hands over to the next through headed CSV folders and
@@ -24,6 +32,19 @@ from logtide.plans.load_test import FILE_ORDER, run_amplify_log
 from logtide.schemas import CLEANSED, RAW_TEXT
 from logtide.sources.csv_files import read_csv
 from logtide.sources.text_log import read_text_log
+from logtide.streaming import jobs as streams
+from logtide.streaming.incremental import HourlyMerge
+from logtide.streaming.lines import line_stream
+
+STREAM_JOBS = {
+    "hourly-across": lambda lines, out, ck, **kw: streams.start_hourly_counts(lines, out, ck, False, **kw),
+    "hourly-per-device": lambda lines, out, ck, **kw: streams.start_hourly_counts(lines, out, ck, True, **kw),
+    "raw-ingest": streams.start_raw_layer_ingest,
+    "quarantine": streams.start_unparsed_quarantine,
+    "late-arrivals": streams.start_late_arrivals,
+    "watermarked-hourly": streams.start_watermarked_hourly_counts,
+    "dedup-watermark": streams.start_dedup_within_lateness,
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -57,6 +78,16 @@ def _parser() -> argparse.ArgumentParser:
     amp.add_argument("--copies", type=int, default=3)
     amp.add_argument("--seed-value", type=int, default=42)
     amp.add_argument("--table", default="amplified_log")
+    stream = jobs.add_parser("stream", help="run a streaming job over a landing folder")
+    stream.add_argument("name", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--landing", required=True, help="folder the collector drops Parquet line files into")
+    stream.add_argument("--out", required=True, help="result folder")
+    stream.add_argument("--checkpoint", required=True, help="checkpoint folder of this job")
+    stream.add_argument("--files-per-batch", type=int, default=8)
+    stream.add_argument("--continuous", action="store_true", help="keep running, one batch a minute")
+    merge = jobs.add_parser("incremental-merge", help="fold pending receive days into the hourly table")
+    merge.add_argument("--lines", required=True, help="Parquet table of collected lines")
+    merge.add_argument("--state", required=True, help="state folder of the merge")
     return parser
 
 
@@ -89,6 +120,14 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(f"{args.per_device_table}: {out.per_device.row_count.first()[0]} rows")
         print(f"{args.across_table}: {out.across_devices.row_count.first()[0]} rows")
+    elif args.job == "stream":
+        lines = line_stream(spark, args.landing, args.files_per_batch)
+        query = STREAM_JOBS[args.name](lines, args.out, args.checkpoint, available_now=not args.continuous)
+        query.awaitTermination()
+    elif args.job == "incremental-merge":
+        merge = HourlyMerge(spark, args.state)
+        table = merge.apply_pending(spark.read.parquet(args.lines))
+        print(f"hourly table: {table.count()} rows after {len(merge.ledger())} days")
     elif args.job == "amplify":
         seed = spark.read.parquet(args.seed).select("line_no", "value")
         rows = run_amplify_log(seed, args.out, args.table, args.copies, args.seed_value, replace=args.replace)

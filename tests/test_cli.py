@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide.__main__ import main
+from logtide.functions.parsing import LOG_PATTERN
 from logtide.operators import counts
 from logtide.schemas import CLEANSED
 from logtide.sources.csv_files import read_csv
@@ -51,3 +52,15 @@ def test_layer_jobs_chain_through_files(spark, small_dir):
         main(["curated-layer", "--cleansed", cleansed, "--out", curated, "--table", "cli_curated"])
     assert main(["--replace", "curated-layer", "--cleansed", cleansed, "--out", curated, "--table", "cli_curated"]) == 0
     assert spark.table("cli_curated").count() == spark.table("cli_cleansed").count()
+
+
+def test_stream_and_merge_entry_points(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, out, ck = (os.path.join(root, n) for n in ("landing", "out", "ck"))
+    lines = spark.read.parquet(f"{small_dir}/access_lines.parquet")
+    lines.repartition(4).write.parquet(landing)
+    assert main(["stream", "quarantine", "--landing", landing, "--out", out, "--checkpoint", ck]) == 0
+    bad = lines.where(~F.coalesce(F.col("value").rlike(LOG_PATTERN), F.lit(False)))
+    assert spark.read.parquet(out).count() == bad.count()
+    state = os.path.join(root, "state")
+    assert main(["incremental-merge", "--lines", f"{small_dir}/access_lines.parquet", "--state", state]) == 0
