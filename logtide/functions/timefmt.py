@@ -20,6 +20,9 @@ SECONDS_PER_DAY = 86400
 # Spark datetime pattern of the logged time before its offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
+# The logged time, one space and a signed four-digit UTC offset.
+LOG_TIME_WITH_OFFSET = LOG_TIME_LAYOUT[:-1] + r" [+-][0-9]{4}$"
+
 
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -40,11 +43,12 @@ def parse_wall_clock(text: Column) -> Column:
 
     The text is parsed as a UTC instant and turned back into wall-clock time
     by epoch arithmetic, so the session time zone (and its daylight-saving
-    gaps) never shifts the value.  The input is referenced once, which keeps
-    the expression small when Spark inlines it into a pushed-down filter.
+    gaps) never shifts the value.  The layout is also checked by pattern, so
+    the rule does not rest on the parser's leniency alone.
     """
     instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(LOG_TIME_FORMAT + " Z"))
-    return _epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant))
+    wall = _epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(instant))
+    return F.when(text.rlike(LOG_TIME_LAYOUT), wall)
 
 
 def parse_log_time(logged: Column) -> Column:
@@ -58,7 +62,11 @@ def log_time_utc(logged: Column) -> Column:
     +0200 is two hours ahead of UTC.  NULL unless the text is a valid
     wall-clock time, one space and a signed four-digit offset.
     """
-    return F.try_to_timestamp(strip_control(logged), F.lit(LOG_TIME_FORMAT + " Z"))
+    text = strip_control(logged)
+    return F.when(
+        text.rlike(LOG_TIME_WITH_OFFSET),
+        F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT + " Z")),
+    )
 
 
 def wall_clock_from_epoch(seconds: Column) -> Column:
