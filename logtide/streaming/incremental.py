@@ -6,7 +6,8 @@ State lives in one folder:
   by the logged day K of the key, so that a batch reads only the stored keys
   of the logged days its own lines fall on;
 * ``hourly/version=N``: the hourly across-client table after N batches;
-* ``ledger``: one row per applied day with the version it produced.
+* ``ledger``: one row per applied day with the version it produced;
+* ``survivors/batch_day=D``: the first line of each key in day D's lines.
 
 A day is applied at most once: re-applying a day in the ledger is a no-op.
 A day interrupted before its ledger row is written is redone from scratch,
@@ -18,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -53,6 +53,7 @@ class HourlyMerge:
         self.keys_path = f"{state_folder}/keys"
         self.hourly_path = f"{state_folder}/hourly"
         self.ledger_path = f"{state_folder}/ledger"
+        self.survivors_path = f"{state_folder}/survivors"
         self._ledger: list[tuple[dt.date, int]] | None = None
 
     def ledger(self) -> list[tuple[dt.date, int]]:
@@ -86,12 +87,18 @@ class HourlyMerge:
         version = len(applied) + 1
         batch = lines.where(receive_day(F.col("received_at")) == F.lit(day))
         parsed = parse_access_log(batch, keep=["received_at"])
-        survivors = (
+        # The day's first lines per key are written once to the state folder:
+        # the key list, the key store and the counts all read them back, and
+        # the write lets adaptive execution size the files to the data.
+        day_path = f"{self.survivors_path}/batch_day={day.isoformat()}"
+        (
             dedup_requests(parsed)
             .withColumn("dedup_key", F.struct(*DEDUP_KEY))
             .withColumn("key_day", key_day(F.col("datetime")))
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            .write.mode("overwrite")
+            .parquet(day_path)
         )
+        survivors = self.spark.read.parquet(day_path)
         key_days = [r.key_day for r in survivors.select("key_day").distinct().collect()]
         seen = _read(self.spark, self.keys_path)
         earlier = [d for d, _ in applied]
@@ -99,8 +106,6 @@ class HourlyMerge:
         if seen is not None and earlier:
             seen = on_days(seen, key_days).where(F.col("batch_day").isin(earlier))
             new = survivors.join(seen.select("dedup_key"), "dedup_key", "left_anti")
-        # The day's new requests feed both the key store and the counts.
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
         (
             new.select("dedup_key", "key_day")
             .withColumn("batch_day", F.lit(day))
@@ -127,8 +132,6 @@ class HourlyMerge:
             [(day, version)], "batch_day date, version int"
         ).write.mode("append").parquet(self.ledger_path)
         self._ledger.append((day, version))
-        new.unpersist()
-        survivors.unpersist()
         return True
 
     def apply_pending(self, lines: DataFrame) -> DataFrame:

@@ -117,7 +117,8 @@ def start_hourly_counts(
 
 
 def start_raw_layer_ingest(
-    lines: DataFrame, table_folder: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, table_folder: str, checkpoint: str, available_now: bool = True,
+    batch_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append raw-layer rows of keys not seen earlier in the stream.
 
@@ -128,10 +129,25 @@ def start_raw_layer_ingest(
     twice.  The stored rows carry their original parsed key in ``dedup_key``
     and are partitioned by the key's logged day, so each batch reads only the
     stored keys of the few days its lines fall on, not the whole history.
+
+    Work inside a micro-batch runs without adaptive execution, so
+    ``batch_partitions`` sets its shuffle width (the session setting by
+    default); size it to a batch, not to the whole stream.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch_partitions is None:
+            ingest_batch(batch, batch_id, spark)
+            return
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(batch_partitions))
+        try:
+            ingest_batch(batch, batch_id, spark)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+
+    def ingest_batch(batch: DataFrame, batch_id: int, spark) -> None:
         parsed = parse_access_log(batch, keep=["received_at"])
         survivors = (
             dedup_requests(parsed)
