@@ -53,7 +53,9 @@ def divide(budget: float, children: Mapping[Path, float], weights: Mapping[Path,
 
 def leaf_budgets(supply: Mapping[Path, int], weights: Mapping[Path, float], budget: float, epochs: int) -> dict[Path, float]:
     """Tokens that each leaf of the tree gives, from the tokens that it has."""
-    depth = len(next(iter(supply), ()))
+    if not supply:
+        return {}
+    depth = len(next(iter(supply)))
     held: list[defaultdict[Path, float]] = [defaultdict(float) for _ in range(depth + 1)]
     for leaf, tokens in supply.items():
         for level in range(depth + 1):
