@@ -28,6 +28,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from logtide.plans import layers
+from logtide.plans.export import run_export
 from logtide.plans.load_test import FILE_ORDER, run_amplify_log
 from logtide.schemas import CLEANSED, RAW_TEXT
 from logtide.sources.csv_files import read_csv
@@ -40,7 +41,7 @@ STREAM_JOBS = {
     "hourly-across": lambda lines, out, ck, **kw: streams.start_hourly_counts(lines, out, ck, False, **kw),
     "hourly-per-device": lambda lines, out, ck, **kw: streams.start_hourly_counts(lines, out, ck, True, **kw),
     "raw-ingest": streams.start_raw_layer_ingest,
-    "quarantine": streams.start_unparsed_quarantine,
+    "quarantine": lambda lines, out, ck, **kw: streams.start_unparsed_quarantine(lines, f"{out}/quarantine", f"{out}/good", ck, **kw),
     "late-arrivals": streams.start_late_arrivals,
     "watermarked-hourly": streams.start_watermarked_hourly_counts,
     "dedup-watermark": streams.start_dedup_within_lateness,
@@ -53,15 +54,15 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
     raw = jobs.add_parser("raw-layer", help="text log -> raw layer")
     raw.add_argument("--log", required=True, help="folder of text log files")
-    raw.add_argument("--out", required=True, help="folder for the single headed CSV file")
+    raw.add_argument("--out", required=True, help="folder for the headed CSV files")
     raw.add_argument("--table", default=layers.RAW_TABLE)
-    raw.add_argument("--csv-files", choices=("one", "many"), default="one",
-                     help="one CSV file (default) or one per task for large logs")
+    raw.add_argument("--csv-files", choices=("one", "many"), default="many",
+                     help="one CSV file per task (default), or a single one for small logs")
     cleansed = jobs.add_parser("cleansed-layer", help="raw layer -> cleansed layer")
     cleansed.add_argument("--raw", required=True, help="raw-layer CSV folder")
     cleansed.add_argument("--out", required=True)
     cleansed.add_argument("--table", default=layers.CLEANSED_TABLE)
-    cleansed.add_argument("--csv-files", choices=("one", "many"), default="one")
+    cleansed.add_argument("--csv-files", choices=("one", "many"), default="many")
     curated = jobs.add_parser("curated-layer", help="cleansed layer -> curated layer")
     curated.add_argument("--cleansed", required=True, help="cleansed-layer CSV folder")
     curated.add_argument("--out", required=True)
@@ -78,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     amp.add_argument("--copies", type=int, default=3)
     amp.add_argument("--seed-value", type=int, default=42)
     amp.add_argument("--table", default="amplified_log")
+    export = jobs.add_parser("export", help="log folder -> request table without client addresses and query strings")
+    export.add_argument("--log", required=True, help="folder of text logs")
+    export.add_argument("--out", required=True)
+    export.add_argument("--secret-file", required=True, help="file whose text keys the client pseudonyms")
     stream = jobs.add_parser("stream", help="run a streaming job over a landing folder")
     stream.add_argument("name", choices=sorted(STREAM_JOBS))
     stream.add_argument("--landing", required=True, help="folder the collector drops Parquet line files into")
@@ -120,6 +125,11 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(f"{args.per_device_table}: {out.per_device.row_count.first()[0]} rows")
         print(f"{args.across_table}: {out.across_devices.row_count.first()[0]} rows")
+    elif args.job == "export":
+        with open(args.secret_file, encoding="utf-8") as file:
+            secret = file.read().strip()
+        lines = read_text_log(spark, args.log)
+        print(f"{args.out}: {run_export(lines, args.out, secret, 'row_id', FILE_ORDER, args.replace).count()} rows")
     elif args.job == "stream":
         lines = line_stream(spark, args.landing, args.files_per_batch)
         query = STREAM_JOBS[args.name](lines, args.out, args.checkpoint, available_now=not args.continuous)

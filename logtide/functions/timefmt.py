@@ -84,6 +84,12 @@ def wall_clock_epoch_seconds(wall: Column) -> Column:
     )
 
 
+def utc_day(instant: Column) -> Column:
+    """UTC calendar date of an instant, independent of the session time zone."""
+    days = F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def day_of(wall: Column) -> Column:
     """Calendar date of a wall-clock time."""
     return F.to_date(wall)

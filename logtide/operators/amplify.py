@@ -29,31 +29,32 @@ DAY_EVERY = 11
 HOURS = 12  # redrawn hours lie in 0-11
 OCTETS = 255  # redrawn last octets lie in 0-254
 FIRST_DAY, LAST_DAY = 10, 31
+COPIES_PER_CHUNK = 100
 
 # dd/MMM/yyyy:HH:mm:ss at the start of the time text (an offset may follow).
 _TIME_PREFIX = r"^[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DOTTED_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
 
 
-def replicate(parsed: DataFrame, copies: int = 3, copies_per_task: int = 1000) -> DataFrame:
+def replicate(parsed: DataFrame, copies: int = 3, tasks: int | None = None) -> DataFrame:
     """Every parsed row ``copies`` times, unchanged, tagged with ``copy`` 0..copies-1.
 
-    Copies are generated in chunks: each seed row is first repeated once per
-    chunk, the chunks are spread over tasks, and each task expands its chunks
-    into ``copies_per_task`` copies.  The output is thus written by many
-    tasks even though the seed is one small partition.
+    Copies are made in chunks of up to COPIES_PER_CHUNK: each seed row is first
+    repeated once per chunk, the (chunk, row) pairs are spread over ``tasks``
+    (the session's shuffle partitions by default), and each task expands its
+    own.  A small seed is thus written by many tasks.  No copies, no rows.
     """
-    chunks = max(1, -(-copies // copies_per_task))
-    chunked = parsed.select(
-        F.explode(F.sequence(F.lit(0), F.lit(chunks - 1).cast("int"))).alias("_chunk"), *parsed.columns
+    spark = parsed.sparkSession
+    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    last_chunk = (max(copies, 1) - 1) // COPIES_PER_CHUNK
+    chunks = F.explode(F.sequence(F.lit(0), F.lit(last_chunk))).alias("_chunk")
+    spread = parsed.where(F.lit(copies > 0)).select(chunks, *parsed.columns).repartition(tasks, "_chunk", "row_id")
+    first = F.col("_chunk") * COPIES_PER_CHUNK
+    last = F.least(first + COPIES_PER_CHUNK, F.lit(copies)) - 1
+    copy = F.explode(F.sequence(first, last).cast("array<int>")).alias("copy")
+    return spread.select(copy, *parsed.columns).select(
+        *AMPLIFIED.fieldNames()
     )
-    if chunks > 1:
-        chunked = chunked.repartitionByRange(chunks, "_chunk")
-    first = (F.col("_chunk") * copies_per_task).cast("int")
-    last = (F.least(first + copies_per_task, F.lit(copies)) - 1).cast("int")
-    return chunked.select(
-        F.explode(F.sequence(first, last)).alias("copy"), *parsed.columns
-    ).select(*AMPLIFIED.fieldNames())
 
 
 def _in_head(every: int) -> Column:

@@ -49,6 +49,14 @@ def hourly_across_devices(cleansed: DataFrame) -> DataFrame:
     )
 
 
+def across_clients(per_device: DataFrame) -> DataFrame:
+    """``hourly_across_devices`` summed from the rows of ``hourly_per_device``."""
+    records = F.col("count_of_records")
+    of_clients = F.coalesce(F.sum(F.when(F.col("client_ip").isNotNull(), records)), F.lit(0))
+    counts = ["count_of_records", *COUNTED_METHODS.values()]
+    return per_device.groupBy("day_hour").agg(of_clients.alias("no_of_clients"), *[F.sum(c).alias(c) for c in counts])
+
+
 def daily_per_device(cleansed: DataFrame) -> DataFrame:
     """Per (day, client_ip): all, GET, POST and HEAD requests."""
     return (
@@ -134,18 +142,20 @@ def distinct_clients_per_hour(cleansed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_clients_per_hour(cleansed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day_hour: HyperLogLog++ estimate of distinct clients, and all rows exactly.
+def approx_distinct_clients_per_hour(cleansed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per day_hour: estimate of distinct clients from a sketch, and all rows exactly.
 
-    With ``rsd`` 0.01 the standard error is 1%, so the 5% bound holds at five
-    standard errors; small hours are counted exactly by the sparse encoding.
-    Each task keeps one fixed-size sketch per hour, whatever the traffic.
+    A sketch with 2**14 registers is exact or nearly so for small hours and
+    has a standard error under 1% for large ones, far inside the 5% bound.
+    Each task keeps one sketch of bounded size per hour, whatever the traffic;
+    an hour without clients gives 0.
     """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", lg_k))
     return (
         cleansed.select(_with_day_hour(cleansed), "client_ip")
         .groupBy("day_hour")
         .agg(
-            F.approx_count_distinct("client_ip", rsd).cast("double").alias("n_clients_est"),
+            F.coalesce(estimate, F.lit(0)).cast("double").alias("n_clients_est"),
             F.count(F.lit(1)).alias("count_of_records"),
         )
     )
@@ -232,13 +242,15 @@ def daily_bytes_per_client(cleansed: DataFrame) -> DataFrame:
     )
 
 
-# Substrings, in lower case, by which automated agents identify themselves.
+# Substrings, in lower case, by which automated agents identify themselves, and a phone brand that holds one.
+NOT_AUTOMATED = "cubot"
 AUTOMATED_AGENT_MARKERS = ("bot", "crawl", "spider", "fetch", "wget", "curl", "python-", "indexer")
 
 
 def automated_agent(agent: Column) -> Column:
     """True when the user agent names itself a bot, crawler, spider or scripted client."""
-    return F.lower(agent).rlike("|".join(m.replace("-", "\\-") for m in AUTOMATED_AGENT_MARKERS))
+    named = F.replace(F.lower(agent), F.lit(NOT_AUTOMATED), F.lit(""))
+    return named.rlike("|".join(m.replace("-", "\\-") for m in AUTOMATED_AGENT_MARKERS))
 
 
 def bot_share_per_hour(cleansed: DataFrame) -> DataFrame:

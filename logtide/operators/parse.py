@@ -65,7 +65,12 @@ def is_parsed() -> F.Column:
 
 def unparsed_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not fit the access-log layout, as given."""
-    return lines.where(~is_log_line(F.col("value")))
+    return lines.where(~F.coalesce(is_log_line(F.col("value")), F.lit(False)))
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Lines that fit the access-log layout, as given."""
+    return lines.where(is_log_line(F.col("value")))
 
 
 def dedup_requests(

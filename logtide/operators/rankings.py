@@ -110,7 +110,7 @@ def heavy_hitter_clients(cleansed: DataFrame, threshold: float = 0.01) -> DataFr
 
 
 # Scheme, optional user info, then the host of an absolute URL.
-_URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+_URL_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)"
 
 
 def referer_host(referer: Column) -> Column:

@@ -13,7 +13,7 @@ from logtide.functions import text, timefmt
 from logtide.functions.numbers import DECIMAL_TEXT, FLOAT_TEXT, INTEGER_TEXT
 from logtide.functions.parsing import FIELD_GROUPS, LOG_PATTERN
 from logtide.functions.text import SCRUB_CHARS
-from logtide.operators import clean, parse, quality
+from logtide.operators import behaviour, clean, parse, quality
 from logtide.sources.catalog import replace_table
 from logtide.sources.tables import read_lines, read_table
 from logtide.workspace import fresh_workspace
@@ -101,6 +101,12 @@ def raw_record_type_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(rejects, ws.table("raw_record_rejects"))
 
 
+def daily_arrival_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each day's traffic had arrived after how many days."""
+    parsed = _parsed(spark, tables_dir, keep=["received_at"]).withColumn("arrived_at", F.col("received_at"))
+    return behaviour.daily_arrival_completeness(parse.dedup_requests(parsed))
+
+
 def layer_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines survive each step from text to the curated layer, in one pass.
 
@@ -112,7 +118,7 @@ def layer_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = clean.mark_missing(clean.bytes_to_kb(clean.scrub_request(survivors)))
     wall = timefmt.parse_log_time(text.blank_to_null(F.col("datetime")))
     return raw.agg(
-        F.sum("_lines").cast("long").alias("n_lines"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.sum(F.when(~parse.is_parsed(), F.col("_lines"))), F.lit(0))
         .cast("long")
         .alias("n_unparsed"),

@@ -14,11 +14,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from logtide.operators.clean import cleansed_layer, curate, raw_layer
-from logtide.operators.counts import hourly_across_devices, hourly_per_device
+from logtide.operators.counts import across_clients, hourly_per_device
 from logtide.operators.parse import dedup_requests, parse_access_log
 from logtide.operators.profiles import profile_derived_nulls, profile_null_nan
 from logtide.sources.catalog import replace_table, table_row_count
-from logtide.sources.csv_files import write_csv
+from logtide.sources.csv_files import read_csv, write_csv
 
 # Table names the published layers have always used.
 RAW_TABLE = "raw_log_details"
@@ -53,32 +53,40 @@ def raw_rows(
     return raw_layer(dedup_requests(parsed, order_by=order_by))
 
 
+def store_profile(profile: DataFrame, layer_folder: str, replace: bool) -> DataFrame:
+    """Writes a layer's one-row column profile beside the layer's folder and returns it as stored."""
+    folder = f"{layer_folder}_profile"
+    write_csv(profile, folder, replace=replace)
+    return read_csv(profile.sparkSession, folder, profile.schema)
+
+
 def run_raw_layer(
     lines: DataFrame,
     csv_folder: str | None,
     table: str,
     id_col: str = "line_id",
     order_by: Sequence[str] = ("received_at", "row_id"),
-    single_csv: bool = True,
+    single_csv: bool = False,
     replace: bool = True,
 ) -> LayerOutput:
     """Build the raw layer, replace ``table``, write headed CSV, count the table.
 
-    The CSV is one file by default, the hand-over a single reader expects;
-    ``single_csv=False`` writes one file per task for large layers.  Side
-    output ``profile``: the NULL-or-NaN count per column of the layer.
+    The CSV has one file per task; ``single_csv`` gathers a small layer into
+    one file for a reader that expects it.  Side output ``profile``, stored
+    beside the CSV folder: the NULL-or-NaN count per column of the layer.
     """
     written = replace_table(raw_rows(lines, id_col, order_by), table, replace)
+    side = {}
     if csv_folder:
         write_csv(written, csv_folder, single_file=single_csv, replace=replace)
-    spark = written.sparkSession
-    return LayerOutput(written, table_row_count(spark, table), {"profile": profile_null_nan(written)})
+        side["profile"] = store_profile(profile_null_nan(written), csv_folder, replace)
+    return LayerOutput(written, table_row_count(written.sparkSession, table), side)
 
 
 def run_cleansed_layer(
-    raw: DataFrame, csv_folder: str | None, table: str, single_csv: bool = True, replace: bool = True
+    raw: DataFrame, csv_folder: str | None, table: str, single_csv: bool = False, replace: bool = True
 ) -> LayerOutput:
-    """Convert raw-layer rows (text or typed), replace ``table``, write CSV (one file by default), count."""
+    """Convert raw-layer rows (text or typed), replace ``table``, write CSV, count."""
     written = replace_table(cleansed_layer(raw), table, replace)
     if csv_folder:
         write_csv(written, csv_folder, single_file=single_csv, replace=replace)
@@ -99,7 +107,7 @@ def run_curated_layer(
 class AggregateOutput:
     per_device: LayerOutput
     across_devices: LayerOutput
-    null_profile: DataFrame
+    null_profile: DataFrame | None
 
 
 def run_aggregate_layer(
@@ -112,18 +120,21 @@ def run_aggregate_layer(
 ) -> AggregateOutput:
     """Hourly counts per client and across clients, each as CSV and as a table.
 
-    Nothing is deduplicated here: repeated input rows count each time.  Side
-    output: the NULL profile of the cleansed rows with their derived columns.
+    Nothing is deduplicated here: repeated input rows count each time.  The
+    counts across clients are summed from the per-client table just written.
+    Side output, stored beside the per-client folder: the NULL profile of the
+    cleansed rows with their derived columns.
     """
-    spark = cleansed.sparkSession
+    spark, profile = cleansed.sparkSession, None
     per_device = replace_table(hourly_per_device(cleansed), per_device_table, replace)
-    across = replace_table(hourly_across_devices(cleansed), across_table, replace)
+    across = replace_table(across_clients(per_device), across_table, replace)
     if per_device_folder:
         write_csv(per_device, per_device_folder, replace=replace)
+        profile = store_profile(profile_derived_nulls(cleansed), per_device_folder, replace)
     if across_folder:
         write_csv(across, across_folder, replace=replace)
     return AggregateOutput(
         LayerOutput(per_device, table_row_count(spark, per_device_table)),
         LayerOutput(across, table_row_count(spark, across_table)),
-        profile_derived_nulls(cleansed),
+        profile,
     )

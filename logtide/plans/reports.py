@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtide.operators import buckets, counts, profiles, quality, rankings, timeline
+from logtide.operators import behaviour, buckets, counts, profiles, quality, rankings, timeline
 from logtide.sources.tables import read_table
 
 
@@ -100,6 +100,18 @@ def client_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.client_sessions(_cleansed(spark, tables_dir))
 
 
+def client_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.client_retention_by_first_day(_cleansed(spark, tables_dir))
+
+
+def client_peak_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.client_peak_minute(_cleansed(spark, tables_dir))
+
+
+def peak_concurrent_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.peak_concurrent_visits(client_sessions(spark, tables_dir))
+
+
 def method_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buckets.method_markers(_cleansed(spark, tables_dir)).select(
         "row_id", "method", "no_get", "no_post", "no_head"
@@ -334,6 +346,21 @@ PROFILE_NULL_SQL = (
     f"hour(datetime) AS hour, {_DAY_HOUR} AS day_hour FROM cleansed_records c)"
 )
 
+_TIMED = "(SELECT client_ip, datetime FROM cleansed_records WHERE client_ip IS NOT NULL AND datetime IS NOT NULL)"
+
+CLIENT_RETENTION_BY_FIRST_DAY_SQL = (
+    "WITH f AS (SELECT client_ip, CAST(min(datetime) AS DATE) AS first_day FROM "
+    f"{_TIMED} GROUP BY 1), c AS (SELECT first_day, CAST(CAST(datetime AS DATE) - first_day AS INTEGER) AS days_later, "
+    f"count(DISTINCT client_ip) AS n_clients FROM {_TIMED} JOIN f USING (client_ip) GROUP BY 1, 2) "
+    "SELECT *, n_clients / (SELECT count(*) FROM f WHERE f.first_day = c.first_day) AS share FROM c"
+)
+
+CLIENT_PEAK_MINUTE_SQL = (
+    "SELECT client_ip, max(n) AS peak_requests, arg_min(datetime, (-n, datetime)) AS peak_start FROM ("
+    "SELECT client_ip, datetime, count(*) OVER (PARTITION BY client_ip ORDER BY datetime "
+    f"RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECONDS FOLLOWING) AS n FROM {_TIMED}) GROUP BY 1"
+)
+
 _RAW_TEXT_COLUMNS = (
     "client_ip", "datetime", "method", "request", "status_code", "size_in_kb", "referer",
     "user_agent",
@@ -366,7 +393,7 @@ TOP_REFERER_HOSTS_PER_DAY_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_requests DESC, referer_host) AS rank "
     "FROM (SELECT day, referer_host, count(*) AS n_requests, count(DISTINCT client_ip) AS n_clients "
     "FROM (SELECT CAST(datetime AS DATE) AS day, client_ip, nullif(lower(regexp_extract(referer, "
-    "'^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)', 1)), '') AS referer_host "
+    "'^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\\[[^\\]/?#]*\\]|[^/?#:]+)', 1)), '') AS referer_host "
     "FROM cleansed_records WHERE datetime IS NOT NULL) WHERE referer_host IS NOT NULL GROUP BY ALL)) "
     "WHERE rank <= 10"
 )
@@ -374,7 +401,7 @@ TOP_REFERER_HOSTS_PER_DAY_SQL = (
 BOT_SHARE_PER_HOUR_SQL = (
     "SELECT day_hour, count_of_records, n_automated, n_automated / count_of_records AS automated_share "
     f"FROM (SELECT {_DAY_HOUR} AS day_hour, count(*) AS count_of_records, "
-    "count(*) FILTER (WHERE regexp_matches(lower(user_agent), "
+    "count(*) FILTER (WHERE regexp_matches(replace(lower(user_agent), 'cubot', ''), "
     "'bot|crawl|spider|fetch|wget|curl|python\\-|indexer')) AS n_automated "
     "FROM cleansed_records GROUP BY ALL)"
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def replace_table(df: DataFrame, name: str, replace: bool = True) -> DataFrame:
@@ -40,9 +41,9 @@ def write_day_partitions(df: DataFrame, folder: str, day_col: str = "day") -> No
     )
 
 
-def read_day_partitions(spark: SparkSession, folder: str, days=None) -> DataFrame:
-    """Read a day-partitioned folder; ``days`` prunes the scan to those partitions."""
-    df = spark.read.parquet(folder)
+def read_day_partitions(spark: SparkSession, folder: str, schema: StructType, days=None) -> DataFrame:
+    """Read a day-partitioned folder as ``schema``; ``days`` prunes the scan to those partitions."""
+    df = spark.read.schema(schema).parquet(folder)
     if days is not None:
         df = df.where(F.col("day").isin(list(days)))
     return df

@@ -14,19 +14,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` spread over every core when its scan has fewer splits than the session has cores.
-
-    Parsing log text is CPU-bound, so a small input stored as one row group
-    would otherwise be parsed by a single task.  A large input already has
-    more splits than cores and is returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The collector's ``access_lines`` table."""
+    return read_table(spark, folder, "access_lines")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The collector's ``access_lines`` table, ready for parsing on every core."""
-    return spread_over_cores(read_table(spark, folder, "access_lines"))
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in any file system that Spark can reach."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)

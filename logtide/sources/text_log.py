@@ -2,38 +2,36 @@
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _qualified_prefix(folder: str) -> str:
-    """The folder as Spark spells file paths, ending in '/'."""
-    if urlparse(folder).scheme:
-        return folder.rstrip("/") + "/"
-    return "file:" + os.path.abspath(folder).rstrip("/") + "/"
+def _qualified_prefix(spark: SparkSession, folder: str) -> str:
+    """The folder as Spark spells file paths on its file system, ending in '/'."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toString().rstrip("/") + "/"
 
 
 def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below ``folder``.
 
     Columns: ``file_name`` (path relative to the folder), ``value`` (the line,
-    without its LF or CR LF end) and ``row_id``, a unique id that grows with
+    without its LF or CR LF end; a CR elsewhere is text) and ``row_id``, a unique id that grows with
     the position of the line in its file.  ``file_path`` and ``block_start``
     are kept so that "first line received" can be decided as file order.
     Files are split across tasks like any text source; nothing is read on the
     driver.
     """
-    prefix = _qualified_prefix(folder)
+    prefix = _qualified_prefix(spark, folder)
     lines = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("wholetext", "false")
+        .option("lineSep", "\n")
         .text(folder)
         .select(
-            "value",
-            F.col("_metadata.file_path").alias("file_path"),
+            F.regexp_replace("value", "\r$", "").alias("value"),
+            # Spark percent-encodes file paths; a plus sign stands for itself in them.
+            F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
         )
     )

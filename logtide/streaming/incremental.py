@@ -1,48 +1,56 @@
-"""Incremental hourly table: fold each day's newly received lines in by update-or-insert.
+"""Incremental hourly table: fold newly received log lines in by update-or-insert.
 
 State lives in one folder:
 
-* ``keys/key_day=K/batch_day=D``: the dedup keys first seen in day D's lines,
-  by the logged day K of the key, so that a batch reads only the stored keys
-  of the logged days its own lines fall on;
+* ``survivors/attempt=A``: the first line of each key in one batch;
+* ``keys/key_day=K/attempt=A``: the dedup keys that the batch was the first
+  to bring, by the logged day K of the key, so that a batch reads only the
+  stored keys of the logged days its own lines fall on;
 * ``hourly/version=N``: the hourly across-client table after N batches;
-* ``ledger``: one row per applied day with the version it produced;
-* ``survivors/batch_day=D``: the first line of each key in day D's lines.
+* ``ledger``: one row per applied batch with its receive day, the version it
+  produced and the attempt that its keys are stored under.
 
-A day is applied at most once: re-applying a day in the ledger is a no-op.
-A day interrupted before its ledger row is written is redone from scratch,
-overwriting its own key partition and table version, so a restart continues
-with the first day missing from the ledger.
+Only keys that no applied batch has brought are counted.  Applying a day again
+therefore changes nothing unless more of its lines have arrived since, and
+then it adds just those.  A batch interrupted before its ledger row is written
+leaves an attempt that nothing refers to.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from logtide.functions.timefmt import utc_day
 from logtide.operators.clean import cleansed_layer, raw_layer
 from logtide.operators.counts import hourly_across_devices
 from logtide.operators.parse import dedup_requests, parse_access_log
 from logtide.schemas import ACROSS_DEVICES, DEDUP_KEY
+from logtide.sources.tables import is_stored
 from logtide.streaming.lines import key_day, on_days
 
 COUNT_COLUMNS = ("no_of_clients", "count_of_records", "no_get", "no_post", "no_head")
+KEY_SCHEMA = f"dedup_key struct<{', '.join(f'{c}: string' for c in DEDUP_KEY)}>, key_day date, attempt string"
+LEDGER_SCHEMA = "batch_day date, version int, attempt string"
 
 
-def receive_day(received_at: F.Column) -> F.Column:
-    """UTC calendar date of an instant, independent of the session time zone."""
-    days = F.floor(F.unix_seconds(received_at) / 86400).cast("int")
-    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+class Applied(NamedTuple):
+    """One applied batch."""
 
+    version: int
+    day: dt.date
+    attempt: str
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+
+def received_on(lines: DataFrame, day: dt.date) -> DataFrame:
+    """Lines received on ``day`` (UTC), as a range of instants that the scan can skip files by."""
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    received = F.col("received_at")
+    return lines.where((received >= F.lit(start)) & (received < F.lit(start + dt.timedelta(days=1))))
 
 
 class HourlyMerge:
@@ -54,64 +62,49 @@ class HourlyMerge:
         self.hourly_path = f"{state_folder}/hourly"
         self.ledger_path = f"{state_folder}/ledger"
         self.survivors_path = f"{state_folder}/survivors"
-        self._ledger: list[tuple[dt.date, int]] | None = None
-
-    def ledger(self) -> list[tuple[dt.date, int]]:
-        """Applied days and the table version each produced, oldest first.
+        self._ledger: list[Applied] | None = None
 
-        Read from storage once, then kept up to date as days are applied.
-        """
+    def ledger(self) -> list[Applied]:
+        """Applied batches, oldest first; read from storage once, then kept up to date."""
         if self._ledger is None:
-            stored = _read(self.spark, self.ledger_path)
-            rows = [] if stored is None else stored.collect()
-            self._ledger = sorted((r.batch_day, r.version) for r in rows)
+            stored = is_stored(self.spark, self.ledger_path)
+            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect() if stored else []
+            self._ledger = sorted(Applied(r.version, r.batch_day, r.attempt) for r in rows)
         return list(self._ledger)
 
     def current(self) -> DataFrame:
-        """The hourly table as of the last applied day (empty before the first)."""
+        """The hourly table as of the last applied batch (empty before the first)."""
         applied = self.ledger()
         if not applied:
             return self.spark.createDataFrame([], ACROSS_DEVICES)
-        version = applied[-1][1]
-        return (
-            self.spark.read.parquet(self.hourly_path)
-            .where(F.col("version") == version)
-            .select(*ACROSS_DEVICES.fieldNames())
-        )
+        return self.spark.read.schema(ACROSS_DEVICES).parquet(f"{self.hourly_path}/version={applied[-1].version}")
 
     def apply_day(self, lines: DataFrame, day: dt.date) -> bool:
-        """Fold the lines received on ``day`` (UTC) into the table; False if already applied."""
+        """Fold the lines received on ``day`` (UTC) into the table; False if the table holds them all already."""
         applied = self.ledger()
-        if any(d == day for d, _ in applied):
-            return False
-        version = len(applied) + 1
-        batch = lines.where(receive_day(F.col("received_at")) == F.lit(day))
-        parsed = parse_access_log(batch, keep=["received_at"])
-        # The day's first lines per key are written once to the state folder:
-        # the key list, the key store and the counts all read them back, and
-        # the write lets adaptive execution size the files to the data.
-        day_path = f"{self.survivors_path}/batch_day={day.isoformat()}"
+        version = applied[-1].version + 1 if applied else 1
+        attempt = uuid.uuid4().hex[:12]
+        parsed = parse_access_log(received_on(lines, day), keep=["received_at"])
+        # Written once: the key list, the key store and the counts all read it back.
+        survivors_path = f"{self.survivors_path}/attempt={attempt}"
         (
             dedup_requests(parsed)
             .withColumn("dedup_key", F.struct(*DEDUP_KEY))
             .withColumn("key_day", key_day(F.col("datetime")))
-            .write.mode("overwrite")
-            .parquet(day_path)
+            .write.parquet(survivors_path)
         )
-        survivors = self.spark.read.parquet(day_path)
-        key_days = [r.key_day for r in survivors.select("key_day").distinct().collect()]
-        seen = _read(self.spark, self.keys_path)
-        earlier = [d for d, _ in applied]
-        new = survivors
-        if seen is not None and earlier:
-            seen = on_days(seen, key_days).where(F.col("batch_day").isin(earlier))
-            new = survivors.join(seen.select("dedup_key"), "dedup_key", "left_anti")
+        new = self.spark.read.parquet(survivors_path)
+        if applied:
+            key_days = [r.key_day for r in new.select("key_day").distinct().collect()]
+            seen = on_days(self.spark.read.schema(KEY_SCHEMA).parquet(self.keys_path), key_days)
+            seen = seen.where(F.col("attempt").isin([batch.attempt for batch in applied]))
+            new = new.join(seen.select("dedup_key"), "dedup_key", "left_anti")
+        if any(batch.day == day for batch in applied) and new.isEmpty():
+            return False
         (
-            new.select("dedup_key", "key_day")
-            .withColumn("batch_day", F.lit(day))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("key_day", "batch_day")
+            new.select("dedup_key", "key_day", F.lit(attempt).alias("attempt"))
+            .write.mode("append")
+            .partitionBy("key_day", "attempt")
             .parquet(self.keys_path)
         )
         counts = hourly_across_devices(cleansed_layer(raw_layer(new.drop("dedup_key", "key_day"))))
@@ -121,31 +114,21 @@ class HourlyMerge:
             .groupBy("day_hour")
             .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
         )
-        (
-            merged.withColumn("version", F.lit(version))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(self.hourly_path)
-        )
-        self.spark.createDataFrame(
-            [(day, version)], "batch_day date, version int"
-        ).write.mode("append").parquet(self.ledger_path)
-        self._ledger.append((day, version))
+        merged.write.mode("overwrite").parquet(f"{self.hourly_path}/version={version}")
+        entry = self.spark.createDataFrame([(day, version, attempt)], LEDGER_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._ledger.append(Applied(version, day, attempt))
         return True
 
     def apply_pending(self, lines: DataFrame) -> DataFrame:
-        """Apply every receive day not in the ledger, oldest first; return the current table.
+        """Apply every receive day that is new, and the newest applied one again; return the current table.
 
-        The list of days is the batch schedule (one row per day), not data.
+        That day may have been applied while lines were still arriving.  The
+        list of days is the batch schedule (one row per day), not data.
         """
-        days = [
-            r.d
-            for r in lines.select(receive_day(F.col("received_at")).alias("d"))
-            .distinct()
-            .orderBy("d")
-            .collect()
-        ]
-        for day in days:
-            self.apply_day(lines, day)
+        applied = {batch.day for batch in self.ledger()}
+        days = lines.select(utc_day(F.col("received_at")).alias("d")).distinct().orderBy("d").collect()
+        for row in days:
+            if row.d not in applied or row.d == max(applied):
+                self.apply_day(lines, row.d)
         return self.current()

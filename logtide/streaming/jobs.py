@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtide.functions import text, timefmt
 from logtide.operators.clean import bytes_to_kb, flag_referer, mark_missing, normalize_fields, raw_layer, scrub_request
 from logtide.operators.clean import parse_log_time as clean_parse_log_time
-from logtide.operators.parse import dedup_requests, is_parsed, parse_access_log, unparsed_lines
+from logtide.operators.parse import dedup_requests, is_parsed, parse_access_log, parsed_lines, unparsed_lines
 from logtide.operators.quality import late_arrivals
 from logtide.schemas import DEDUP_KEY, RAW
 from logtide.streaming.lines import changelog_sink, key_day, on_days, read_batches, write_batch_partition
@@ -25,6 +25,10 @@ from logtide.streaming.lines import changelog_sink, key_day, on_days, read_batch
 PER_DEVICE_KEY = ("day_hour", "client_ip")
 ACROSS_KEY = ("day_hour",)
 
+# State of a whole stream outgrows memory, so it is kept on each executor's disk.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def raw_steps(deduplicated: DataFrame) -> DataFrame:
     """The raw-layer steps, keeping any extra columns."""
@@ -46,15 +50,18 @@ def _start(
         writer = writer.outputMode(sink.get("mode", "append")).foreachBatch(sink["foreach_batch"])
     else:
         writer = writer.outputMode("append").format("parquet").option("path", sink["path"])
-    if state_partitions is None:
-        return writer.start()
     conf = stream.sparkSession.conf
-    before = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    wanted = {STATE_STORE: ROCKSDB}
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {key: conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            conf.set(key, value)
         return writer.start()
     finally:
-        conf.set("spark.sql.shuffle.partitions", before)
+        for key, value in before.items():
+            conf.set(key, value)
 
 
 def hourly_counts(lines: DataFrame, per_device: bool, unparsed_spread: int = 64) -> DataFrame:
@@ -111,7 +118,7 @@ def start_hourly_counts(
         checkpoint,
         available_now,
         state_partitions,
-        foreach_batch=changelog_sink(result_folder),
+        foreach_batch=changelog_sink(result_folder, PER_DEVICE_KEY if per_device else ACROSS_KEY),
         mode="update",
     )
 
@@ -126,15 +133,18 @@ def start_raw_layer_ingest(
     survives, by a partial aggregation that absorbs hot keys; keys already
     stored by earlier batches are removed by an anti join on the stored keys.
     A replayed batch overwrites its own partitions, so no row is appended
-    twice.  The stored rows carry their original parsed key in ``dedup_key``
-    and are partitioned by the key's logged day, so each batch reads only the
-    stored keys of the few days its lines fall on, not the whole history.
+    twice.  Seen keys live in the checkpoint folder, apart from the table, so
+    old rows can be archived without their keys coming in again.  They are
+    partitioned by logged day: a batch reads only the keys of the few days
+    its lines fall on, not the whole history.
 
     Work inside a micro-batch runs without adaptive execution, so
     ``batch_partitions`` sets its shuffle width (the session setting by
     default); size it to a batch, not to the whole stream.
     """
 
+    keys_folder = f"{checkpoint.rstrip('/')}/seen_keys"
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_partitions is None:
@@ -157,11 +167,11 @@ def start_raw_layer_ingest(
         rows = raw_steps(survivors).select(*RAW.fieldNames(), "dedup_key", "key_day")
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         days = [r.key_day for r in rows.select("key_day").distinct().collect()]
-        seen = read_batches(spark, table_folder, before=batch_id)
-        new = rows
-        if seen is not None:
-            new = rows.join(on_days(seen, days).select("dedup_key"), "dedup_key", "left_anti")
-        write_batch_partition(new, batch_id, table_folder, partition_by=["key_day"])
+        keys = rows.select("dedup_key", "key_day")
+        seen = on_days(read_batches(spark, keys_folder, keys.schema, before=batch_id), days)
+        new = rows.join(seen.select("dedup_key"), "dedup_key", "left_anti")
+        write_batch_partition(new.select(*RAW.fieldNames()), batch_id, table_folder)
+        write_batch_partition(new.select("dedup_key", "key_day"), batch_id, keys_folder, partition_by=["key_day"])
         rows.unpersist()
 
     return _start(lines, checkpoint, available_now, foreach_batch=ingest)
@@ -169,15 +179,23 @@ def start_raw_layer_ingest(
 
 def ingested_rows(spark, table_folder: str) -> DataFrame:
     """The raw-layer rows appended so far."""
-    return spark.read.parquet(table_folder).select(*RAW.fieldNames())
+    return spark.read.schema(RAW).parquet(table_folder)
 
 
 def start_unparsed_quarantine(
-    lines: DataFrame, quarantine_folder: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, quarantine_folder: str, good_folder: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Route lines that do not fit the layout to a quarantine folder (exactly-once file sink)."""
-    bad = unparsed_lines(lines).select("line_id", "file_name", "line_no", "value")
-    return _start(bad, checkpoint, available_now, path=quarantine_folder)
+    """Route each line to one of two tables: those that do not fit the layout to quarantine, the rest onward.
+
+    A replayed batch overwrites its own partition in both.
+    """
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        bad = unparsed_lines(batch).select("line_id", "file_name", "line_no", "value")
+        write_batch_partition(bad, batch_id, quarantine_folder)
+        write_batch_partition(parsed_lines(batch), batch_id, good_folder)
+
+    return _start(lines, checkpoint, available_now, foreach_batch=route)
 
 
 def start_late_arrivals(

@@ -37,7 +37,7 @@ def test_incremental_merge_resumes_and_ignores_reapplied_days(spark, odd_dir):
         assert first.apply_day(lines, day)
     assert not first.apply_day(lines, days[0])
     resumed = HourlyMerge(spark, state)
-    assert [d for d, _ in resumed.ledger()] == days[:3]
+    assert [batch.day for batch in resumed.ledger()] == days[:3]
     result = resumed.apply_pending(lines)
     expected = hourly_across_devices(cleansed_layer(layers.raw_rows(lines)))
     assert _rows(result) == _rows(expected.select(*result.columns))

@@ -61,6 +61,7 @@ def test_stream_and_merge_entry_points(spark, small_dir):
     lines.repartition(4).write.parquet(landing)
     assert main(["stream", "quarantine", "--landing", landing, "--out", out, "--checkpoint", ck]) == 0
     bad = lines.where(~F.coalesce(F.col("value").rlike(LOG_PATTERN), F.lit(False)))
-    assert spark.read.parquet(out).count() == bad.count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == bad.count()
+    assert spark.read.parquet(f"{out}/good").count() == lines.count() - bad.count()
     state = os.path.join(root, "state")
     assert main(["incremental-merge", "--lines", f"{small_dir}/access_lines.parquet", "--state", state]) == 0

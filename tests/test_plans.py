@@ -51,15 +51,3 @@ def test_dedup_aggregates_before_shuffle(spark, small_dir):
 def test_filters_run_after_the_parse(spark, small_dir):
     plan = _plan(audits.bad_time_report(spark, small_dir))
     assert plan.count("regexp_replace") == 1
-
-
-def test_spread_only_when_splits_are_fewer_than_cores(spark):
-    from logtide.sources.tables import spread_over_cores
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread_over_cores(small).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores * 2)
-    spread = spread_over_cores(wide)
-    assert spread.rdd.getNumPartitions() == cores * 2
-    assert _plan(spread).count("Exchange") == _plan(wide).count("Exchange")

@@ -46,9 +46,9 @@ def test_day_partition_rewrite_replaces_one_day(spark):
     df = spark.createDataFrame(rows, "row_id long, day date")
     write_day_partitions(df, folder)
     write_day_partitions(df.where(F.col("row_id") == 1), folder)
-    got = sorted((r.row_id, r.day) for r in read_day_partitions(spark, folder).collect())
+    got = sorted((r.row_id, r.day) for r in read_day_partitions(spark, folder, df.schema).collect())
     assert got == [(1, dt.date(2024, 3, 1)), (3, dt.date(2024, 3, 2)), (4, None)]
-    assert [r.row_id for r in read_day_partitions(spark, folder, [dt.date(2024, 3, 2)]).collect()] == [3]
+    assert [r.row_id for r in read_day_partitions(spark, folder, df.schema, [dt.date(2024, 3, 2)]).collect()] == [3]
 
 
 def test_text_log_reader(spark):
