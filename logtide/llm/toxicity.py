@@ -24,9 +24,9 @@ DIMENSIONS = 1 << 20
 BIAS = 0
 THRESHOLD = 0.3
 
-#: Labelled documents that the model is fitted on, about, and the parts it is fitted on side by side.
+#: Labelled documents that the model is fitted on, about, and those that one task fits.
 TRAINING_DOCUMENTS = 24_000
-TRAINING_PARTS = 4
+PART_DOCUMENTS = 6_000
 EPOCHS = 3
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 6.0, 0.0
 
@@ -69,8 +69,8 @@ def fit(examples: Iterable[tuple[str | None, int]]) -> np.ndarray:
     return weights(slice(None))
 
 
-def train(labelled: DataFrame) -> np.ndarray:
-    """Weights fitted on ``labelled`` (doc_id, text, toxic): parts are fitted in parallel and averaged."""
+def train(labelled: DataFrame, parts: int) -> np.ndarray:
+    """Weights fitted on ``labelled`` (doc_id, text, toxic): ``parts`` are fitted in parallel and averaged."""
 
     def fit_part(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -78,10 +78,10 @@ def train(labelled: DataFrame) -> np.ndarray:
         at = np.flatnonzero(weights)
         return pa.table({"coordinate": at, "weight": weights[at]})
 
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(TRAINING_PARTS))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
     fitted = labelled.groupBy(part.alias("part")).applyInArrow(fit_part, "coordinate long, weight double")
     # At most DIMENSIONS rows, by construction; in practice some thousand.
-    means = fitted.groupBy("coordinate").agg((F.sum("weight") / TRAINING_PARTS).alias("weight")).toArrow()
+    means = fitted.groupBy("coordinate").agg((F.sum("weight") / parts).alias("weight")).toArrow()
     weights = np.zeros(DIMENSIONS, dtype=np.float32)
     weights[means.column("coordinate").to_numpy()] = means.column("weight").to_numpy()
     return weights
@@ -92,13 +92,15 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """A bounded, repeatable sample of labelled documents outside the held-out quarter."""
+def training_rows(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[DataFrame, int]:
+    """A bounded, repeatable sample of labelled documents outside the held-out quarter, and the parts to fit it in."""
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, documents / max(1, known.count()))
+    count = known.count()
+    share = min(1.0, documents / max(1, count))
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 20)) < int(share * (1 << 20)))
     # About ``documents`` rows of two numbers at most, so they fit every task and the texts need no shuffle.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return rows, max(1, -(-min(count, documents) // PART_DOCUMENTS))
 
 
 def scorer(spark: SparkSession, weights: np.ndarray):
@@ -130,7 +132,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Null labels are no labels; without any label every score is one half.
     Repeated rows are scored alike and an empty table gives an empty result.
     """
-    score = scorer(docs.sparkSession, train(training_rows(docs, labels)))
+    score = scorer(docs.sparkSession, train(*training_rows(docs, labels)))
     return docs.withColumn("score", score("text"))
 
 
