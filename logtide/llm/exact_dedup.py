@@ -81,3 +81,16 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 def corpus_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents of the corpus are copies, and which of each group stays."""
     return find_copies(read_table(spark, folder, "documents"))
+
+
+#: The same rule in DuckDB, over the table ``documents``.
+CORPUS_COPIES_SQL = r"""
+WITH plain AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare FROM documents
+), grouped AS (
+    SELECT doc_id, first_value(doc_id) OVER (PARTITION BY bare ORDER BY length(text) DESC, doc_id) AS keep_id,
+        count(*) OVER (PARTITION BY bare) AS group_size, bare
+    FROM plain
+)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(bare) AS text_sha256 FROM grouped
+"""

@@ -129,3 +129,19 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     judged = judge_urls(read_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+#: The same verdicts in DuckDB by trying every rule on every url, over the table ``pages``.
+PAGE_URL_VERDICTS_SQL = rf"""
+WITH rules(rule_host, rule_path, verdict) AS (VALUES {", ".join(map(str, SITE_RULES))}),
+parts AS (
+    SELECT page_id, coalesce(lower(regexp_extract(url, '^.*?://([^/?#]*)', 1)), '') AS host,
+        coalesce(regexp_extract(url, '^.*?://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+), best AS (
+    SELECT page_id, max((length(rule_host || rule_path), rule_host || rule_path, r.verdict)) AS rule
+    FROM parts JOIN rules r ON ('.' || host) LIKE ('%.' || rule_host) AND starts_with(path, rule_path)
+    GROUP BY page_id
+)
+SELECT p.page_id, host, path, rule[2] AS rule, coalesce(rule[3], '{ALLOW}') AS verdict FROM parts p LEFT JOIN best USING (page_id)
+"""

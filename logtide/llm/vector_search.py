@@ -124,3 +124,18 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     table = read_table(spark, folder, "embeddings")
     vector = F.when(usable(F.col("embedding")), grid_vector(F.col("embedding")))
     return nearest(table.select("vec_id", vector.alias("vector")), F.col("vec_id") % QUERY_EVERY == 0)
+
+
+#: The same search in DuckDB by comparing every query with every vector, over the table ``embeddings``.
+EMBEDDING_NEIGHBOURS_SQL = """
+WITH grid AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM grid q JOIN grid c ON q.vec_id % 20 = 0 AND q.vec_id != c.vec_id
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank FROM scored
+)
+SELECT query_id, rank, vec_id, score FROM ranked WHERE rank <= 20
+"""
