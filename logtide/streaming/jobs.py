@@ -179,7 +179,7 @@ def start_raw_layer_ingest(
 
 def ingested_rows(spark, table_folder: str) -> DataFrame:
     """The raw-layer rows appended so far."""
-    return spark.read.schema(RAW).parquet(table_folder)
+    return spark.read.schema(RAW).parquet(table_folder).select(*RAW.fieldNames())
 
 
 def start_unparsed_quarantine(
