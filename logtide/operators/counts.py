@@ -75,15 +75,6 @@ def daily_across_devices(cleansed: DataFrame) -> DataFrame:
     )
 
 
-def rollup_hours_to_days(hourly_across: DataFrame) -> DataFrame:
-    """Daily across-client counts summed from hourly rows (NULL hour gives NULL day)."""
-    day = F.to_date(F.substring_index(F.col("day_hour"), " ", 1))
-    cols = ["no_of_clients", "count_of_records", "no_get", "no_post", "no_head"]
-    return hourly_across.groupBy(day.alias("day")).agg(
-        *[F.sum(c).cast("long").alias(c) for c in cols]
-    )
-
-
 def hourly_status_counts(cleansed: DataFrame) -> DataFrame:
     """Per (day_hour, status_code): requests."""
     return (
