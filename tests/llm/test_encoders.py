@@ -1,4 +1,4 @@
-"""The fast encoders give exactly the ids of the public tokenizers on whole texts."""
+"""Encoding word by word gives exactly the ids of the public tokenizers on whole texts."""
 
 import os
 
@@ -11,7 +11,7 @@ from logtide.llm import encoders
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 #: Characters on which cutting rules differ; made up, not words of any language.
-ODD = st.text(alphabet=" '\n\t\x00\x1c\x85\xa0 aAbstredllvem09²ªµß.,!İΣςéÉ<|>漢", max_size=60)
+ODD = st.text(alphabet=" '\n\t\x0b\x00\x1c\x1f\x85\xa0\u1680\u180e\u2003\u200b\u2028\u3000\ufeff\u0301aAbstredllvem09²ªµß.,!İΣςéÉ<|>漢", max_size=60)
 
 
 @pytest.mark.parametrize(
