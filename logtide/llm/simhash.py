@@ -5,7 +5,9 @@ its fingerprints by their distance to a vantage point: those within a radius,
 and those beyond it together with the ones so close to the boundary that the
 triangle inequality allows a partner there.  Every linked pair thus meets in
 at least one leaf.  The top of the tree deals fingerprints to tasks; a large
-leaf is split further inside its task.
+leaf is split further inside its task.  Where very many fingerprints lie within
+a few bits of each other no distance parts them: such a leaf is cut into parts
+of bounded size, and each two parts are compared in a task of their own.
 
 Over all 64 bits the boundary would hold most fingerprints, since distances
 between unrelated texts crowd around 32.  So there are two trees, one for each
@@ -40,6 +42,10 @@ TREE_SAMPLE = 1 << 18
 #: Fingerprints in a leaf of the distributed tree, about, and the sampled ones that a leaf needs at least.
 LEAF_SIZE = 1000
 LEAF_SAMPLE = 8
+#: A leaf with more is compared in parts of this size.
+PART_SIZE = 10_000
+#: A split must leave at most this share of the comparisons.
+WORTH_SPLITTING = 0.8
 #: A task splits leaves further down to this size, then compares all of a leaf.
 COMPARED_TOGETHER = 2000
 HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32))
@@ -81,13 +87,18 @@ def choose(prints: np.ndarray, half: np.uint64) -> tuple[np.uint64, int]:
     return vantage, int(np.median(np.bitwise_count((prints ^ vantage) & half)))
 
 
+def pays(within: np.ndarray, beyond: np.ndarray) -> bool:
+    """Whether comparing both sides by themselves saves enough over comparing all at once."""
+    return float(within.sum()) ** 2 + float(beyond.sum()) ** 2 <= WORTH_SPLITTING * float(len(within)) ** 2
+
+
 def build_tree(prints: np.ndarray, half: np.uint64, leaf: int) -> Node | None:
     """Tree over sampled fingerprints whose leaves hold about ``leaf`` of them; None is a leaf."""
     if len(prints) <= leaf:
         return None
     vantage, radius = choose(prints, half)
     within, beyond = split(prints, half, vantage, radius)
-    if max(within.sum(), beyond.sum()) > 0.9 * len(prints):
+    if not pays(within, beyond):
         return None
     return Node(vantage, radius, build_tree(prints[within], half, leaf), build_tree(prints[beyond], half, leaf))
 
@@ -126,7 +137,7 @@ def linked_in(prints: np.ndarray, nodes: np.ndarray, half: np.uint64) -> tuple[n
         if len(members) > COMPARED_TOGETHER:
             vantage, radius = choose(prints[members], half)
             within, beyond = split(prints[members], half, vantage, radius)
-            if max(within.sum(), beyond.sum()) <= 0.9 * len(members):
+            if pays(within, beyond):
                 pending += [members[within], members[beyond]]
                 continue
         first = groups_in_leaf(prints[members])
@@ -148,7 +159,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(of_batches, "doc_id long, print long")
 
 
-def find_links(distinct: DataFrame) -> DataFrame:
+def find_links(distinct: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
     """Links (a, b) that connect all nodes whose fingerprints differ in at most MAX_BITS bits.
 
     ``distinct`` has (print, node), each fingerprint once.
@@ -177,8 +188,19 @@ def find_links(distinct: DataFrame) -> DataFrame:
         a, b = linked_in(prints, table.column("node").to_numpy(), HALVES[table.column("half")[0].as_py()])
         return pa.table({"a": a, "b": b})
 
-    dealt = distinct.select("print", "node").mapInArrow(deal, "half int, leaf long, print long, node long")
-    return dealt.groupBy("half", "leaf").applyInArrow(compare, "a long, b long")
+    dealt = settle(distinct.select("print", "node").mapInArrow(deal, "half int, leaf long, print long, node long"), "leaves")
+    return in_pairs_of_parts(dealt, part_size).groupBy("half", "leaf", "one", "other").applyInArrow(compare, "a long, b long")
+
+
+def in_pairs_of_parts(dealt: DataFrame, part_size: int) -> DataFrame:
+    """``dealt`` with a pair of parts (one, other): any two rows of a leaf share one, and none has over two parts' rows.
+
+    A leaf of ordinary size is a single part.
+    """
+    parts = dealt.groupBy("half", "leaf").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(own, i).alias("one"), F.greatest(own, i).alias("other")))
+    return dealt.join(parts, ["half", "leaf"]).withColumn("pair", F.explode(pairs)).select(*dealt.columns, "pair.*")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -160,6 +160,15 @@ def test_close_fingerprints_always_meet(spark, monkeypatch):
     assert {n: got.get(n, n) for n in nodes} == want
 
 
+def test_dense_fingerprints_are_compared_in_parts(spark):
+    """All within six bits of each other, so no distance parts them."""
+    draw = random.Random(8)
+    nodes = dict(enumerate({sum(1 << b for b in draw.sample(range(62), 3)) for _ in range(400)}))
+    links = simhash.find_links(spark.createDataFrame([(p, i) for i, p in nodes.items()], "print long, node long"), part_size=50)
+    got = {row["node"]: row["component"] for row in connected_components(links.distinct()).collect()}
+    assert {n: got.get(n, n) for n in nodes} == plain_components(list(nodes), lambda a, b: (nodes[a] ^ nodes[b]).bit_count() <= 3)
+
+
 def test_components_of_long_chains(spark):
     chain = [(i + 1, i) for i in range(300)] + [(1000 + i, 1001 + i) for i in range(40)]
     got = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
