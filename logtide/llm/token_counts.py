@@ -5,9 +5,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from logtide.llm.encoders import byte_encoder, tokenizer_folder, word_encoder
+from logtide.llm.encoders import tokenizer_folder
+from logtide.llm.mergers import byte_merger, word_merger
 
-ENCODERS = {"byte_bpe_50k": byte_encoder, "word_bpe_49k": word_encoder}
+ENCODERS = {"byte_bpe_50k": byte_merger, "word_bpe_49k": word_merger}
 
 
 def token_counter(version: str = "byte_bpe_50k", tokenizers: str | None = None):

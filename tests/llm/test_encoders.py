@@ -1,4 +1,4 @@
-"""Encoding word by word gives exactly the ids of the public tokenizers on whole texts."""
+"""Encoding word by word, and the fast mergers, give exactly the ids of the public tokenizers on whole texts."""
 
 import os
 
@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from logtide.llm import encoders
+from logtide.llm import encoders, mergers
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 #: Characters on which cutting rules differ; made up, not words of any language.
@@ -15,7 +15,13 @@ ODD = st.text(alphabet=" '\n\t\x0b\x00\x1c\x1f\x85\xa0\u1680\u180e\u2003\u200b\u
 
 
 @pytest.mark.parametrize(
-    ("make", "file"), [(encoders.word_encoder, "word_bpe_49k.json"), (encoders.byte_encoder, "byte_bpe_50k.json")]
+    ("make", "file"),
+    [
+        (encoders.word_encoder, "word_bpe_49k.json"),
+        (encoders.byte_encoder, "byte_bpe_50k.json"),
+        (mergers.word_merger, "word_bpe_49k.json"),
+        (mergers.byte_merger, "byte_bpe_50k.json"),
+    ],
 )
 def test_same_ids_as_the_tokenizer(make, file):
     plain, own = Tokenizer.from_file(os.path.join(FOLDER, file)), make(FOLDER)
