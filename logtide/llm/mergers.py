@@ -19,22 +19,13 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from logtide.llm.encoders import WORD_BPE
+from logtide.llm.encoders import BYTE_BPE_SPLIT, WORD_BPE, byte_alphabet
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
-#: How the byte-level vocabulary cuts text before merging, as its publisher states it.
-BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The printable character that stands for each byte in vocabulary files of byte-level encodings."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 class WordMerger:
     """Ids of the lower-casing vocabulary, whose words end in a marked token (``</w>``).
 
@@ -45,7 +36,7 @@ class WordMerger:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
-        alphabet = byte_alphabet()
+        alphabet = {shown: byte for byte, shown in byte_alphabet().items()}
         ranks = {}
         for token, number in vocabulary.items():
             if not token.startswith("<|"):
@@ -87,12 +78,12 @@ class ByteMerger:
 
 
 @lru_cache(maxsize=2)
-def word_merger(folder: str) -> WordEncoder:
+def word_merger(folder: str) -> WordMerger:
     """This worker's encoder of the lower-casing vocabulary; kept between tasks."""
     return WordMerger(os.path.join(folder, WORD_BPE))
 
 
 @lru_cache(maxsize=2)
-def byte_merger(folder: str) -> ByteEncoder:
+def byte_merger(folder: str) -> ByteMerger:
     """This worker's encoder of the byte-level vocabulary; kept between tasks."""
     return ByteMerger(os.path.join(folder, BYTE_RANKS))
