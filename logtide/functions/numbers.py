@@ -30,6 +30,11 @@ def to_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
+def to_bigint(text: Column) -> Column:
+    """bigint for an optionally signed decimal integer in bigint range, else NULL."""
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+
+
 def to_double(text: Column) -> Column:
     """double for a decimal or scientific number, NaN or Infinity, else NULL."""
     return F.when(text.rlike(FLOAT_TEXT), text.try_cast("double"))

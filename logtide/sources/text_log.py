@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.operators.parse import assign_row_id
+
 
 def _qualified_prefix(spark: SparkSession, folder: str) -> str:
     """The folder as Spark spells file paths on its file system, ending in '/'."""
@@ -35,7 +37,7 @@ def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("block_start"),
         )
     )
-    return lines.select(
+    named = lines.select(
         F.when(
             F.startswith(F.col("file_path"), F.lit(prefix)),
             F.substring(F.col("file_path"), len(prefix) + 1, 1 << 30),
@@ -43,10 +45,10 @@ def read_text_log(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.col("file_path"))
         .alias("file_name"),
         "value",
-        F.monotonically_increasing_id().alias("row_id"),
         "file_path",
         "block_start",
     )
+    return assign_row_id(named)
 
 
 def write_text_log(lines: DataFrame, folder: str, mode: str = "append") -> None:

@@ -9,6 +9,8 @@ a job again with the same checkpoint to continue where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +66,29 @@ def _start(
             conf.set(key, value)
 
 
+def start_batches(
+    lines: DataFrame, checkpoint: str, work: Callable[[DataFrame, int], None], available_now: bool = True,
+    batch_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start ``work`` on every micro-batch of ``lines``.
+
+    Work inside a micro-batch runs without adaptive execution, so
+    ``batch_partitions`` sets its shuffle width (the session setting by
+    default); size it to a batch, not to the whole stream.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = conf.get("spark.sql.shuffle.partitions")
+        try:
+            conf.set("spark.sql.shuffle.partitions", str(batch_partitions or before))
+            work(batch, batch_id)
+        finally:
+            conf.set("spark.sql.shuffle.partitions", before)
+
+    return _start(lines, checkpoint, available_now, foreach_batch=run)
+
+
 def hourly_counts(lines: DataFrame, per_device: bool, unparsed_spread: int = 64) -> DataFrame:
     """Streaming hourly counts of new requests: dedup state for the whole stream, then counts.
 
@@ -137,27 +162,12 @@ def start_raw_layer_ingest(
     old rows can be archived without their keys coming in again.  They are
     partitioned by logged day: a batch reads only the keys of the few days
     its lines fall on, not the whole history.
-
-    Work inside a micro-batch runs without adaptive execution, so
-    ``batch_partitions`` sets its shuffle width (the session setting by
-    default); size it to a batch, not to the whole stream.
     """
 
     keys_folder = f"{checkpoint.rstrip('/')}/seen_keys"
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_partitions is None:
-            ingest_batch(batch, batch_id, spark)
-            return
-        before = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(batch_partitions))
-        try:
-            ingest_batch(batch, batch_id, spark)
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", before)
-
-    def ingest_batch(batch: DataFrame, batch_id: int, spark) -> None:
         parsed = parse_access_log(batch, keep=["received_at"])
         survivors = (
             dedup_requests(parsed)
@@ -174,7 +184,7 @@ def start_raw_layer_ingest(
         write_batch_partition(new.select("dedup_key", "key_day"), batch_id, keys_folder, partition_by=["key_day"])
         rows.unpersist()
 
-    return _start(lines, checkpoint, available_now, foreach_batch=ingest)
+    return start_batches(lines, checkpoint, ingest, available_now, batch_partitions)
 
 
 def ingested_rows(spark, table_folder: str) -> DataFrame:
