@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.rows import keep_documents
+from logtide.llm.rows import TEXT_KEY, keep_documents, text_key
 from logtide.llm.scratch import settle
 from logtide.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def without_white_space(text: Column) -> Column:
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256.
+    """One row per row of ``docs`` (doc_id, text): doc_id, keep_id, group_size, kept, text_sha256 and the text's key.
 
     Of equal texts the one with most characters stays, then the one with the
     smallest doc_id; a row without doc_id stays only if no other has one, and
@@ -47,6 +47,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
             F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
             F.sha2(plain.cast("binary"), 256).alias("text_sha256"),
             F.xxhash64(plain).alias("second_digest"),
+            text_key(),
             F.spark_partition_id().alias("run"),
             F.monotonically_increasing_id().alias("row"),
         ).sortWithinPartitions("text_sha256"),
@@ -70,6 +71,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
         "group_size",
         (F.col("row") == F.col("best.row")).alias("kept"),
         "text_sha256",
+        TEXT_KEY,
     )
 
 
@@ -80,7 +82,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def corpus_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents of the corpus are copies, and which of each group stays."""
-    return find_copies(read_table(spark, folder, "documents"))
+    return find_copies(read_table(spark, folder, "documents")).drop(TEXT_KEY)
 
 
 #: The same rule in DuckDB, over the table ``documents``.

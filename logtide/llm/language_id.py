@@ -25,10 +25,10 @@ NGRAM_LENGTHS = (2, 3, 4)
 DIMENSIONS = 1 << 15
 UNKNOWN = "und"
 
-#: The sample: labelled documents and landmarks per language, and the languages that are learned at most.
-TRAINING_PER_LANGUAGE = 500
-LANDMARKS_PER_LANGUAGE = 40
-MAX_LANGUAGES = 200
+#: The sample: labelled documents and landmarks per language, and of all languages together.  With very many
+#: languages each one gets fewer, but at least one.
+TRAINING_PER_LANGUAGE, TRAINING_DOCUMENTS = 500, 20_000
+LANDMARKS_PER_LANGUAGE, LANDMARKS = 40, 2_000
 RIDGE = 1e-2
 BATCH_TEXTS = 64
 
@@ -71,13 +71,17 @@ def fit(texts: list[str], languages: list[str], landmarks: list[str]) -> Model:
 def train(docs: DataFrame) -> Model:
     """Model of the languages in ``docs`` (doc_id, text, lang) outside the held-out quarter."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    share = F.least(F.lit(1.0), F.lit(2.0 * TRAINING_PER_LANGUAGE) / F.col("count"))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("lang")), F.lit(1 << 20))
-    few = known.select("doc_id", "text", "lang", drawn.alias("drawn")).join(F.broadcast(common), "lang").where(F.col("drawn") < share * (1 << 20))
+    counts = known.groupBy("lang").count()
+    languages = max(1, counts.count())
+    texts = min(TRAINING_PER_LANGUAGE, max(1, TRAINING_DOCUMENTS // languages))
+    landmarks = min(LANDMARKS_PER_LANGUAGE, max(1, LANDMARKS // languages))
+    # Twice the wanted number and some more, so that hardly any language falls short.
+    share = F.least(F.lit(1.0), F.lit(2.0 * texts + 50) / F.col("count"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("lang")), F.lit(1 << 52))
+    few = known.select("doc_id", "text", "lang", drawn.alias("drawn")).join(counts, "lang").where(F.col("drawn") < share * (1 << 52))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "doc_id", "text"))
-    sample = few.select("lang", "text", place.alias("place")).where(F.col("place") <= TRAINING_PER_LANGUAGE).orderBy("lang", "place").collect()
-    marks = [row["text"] for row in sample if row["place"] <= LANDMARKS_PER_LANGUAGE]
+    sample = few.select("lang", "text", place.alias("place")).where(F.col("place") <= texts).orderBy("lang", "place").collect()
+    marks = [row["text"] for row in sample if row["place"] <= landmarks]
     return fit([row["text"] for row in sample], [row["lang"] for row in sample], marks)
 
 
@@ -86,7 +90,8 @@ def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
 
     Null texts and texts without a letter are ``und`` with score 0, as is
     everything when no language was learned.  Only the text is looked at.
-    Repeated rows are predicted alike; an empty table gives an empty result.
+    Repeated rows are predicted alike; columns of these two names are
+    replaced; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -105,7 +110,7 @@ def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     guess = docs.withColumns({"_readable": readable, "_guess": predict("text")})
     return guess.select(
-        *docs.columns,
+        *[c for c in docs.columns if c not in ("lang_pred", "score")],
         F.when(F.col("_readable"), F.col("_guess.lang")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("_readable"), F.col("_guess.score")).otherwise(0.0).alias("score"),
     )

@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.rows import keep_documents, with_running_total
+from logtide.llm.rows import TEXT_KEY, keep_documents, text_key, with_running_total
 from logtide.llm.scratch import settle
 from logtide.llm.token_counts import token_counter
 from logtide.sources.tables import read_table
@@ -24,7 +24,7 @@ from logtide.sources.tables import read_table
 LEVELS = ["domain", "lang", "source"]
 Path = tuple[str | None, ...]
 
-#: The bulk crawl against everything else, then languages; what is not named weighs 1 among its siblings.
+#: The bulk crawl against everything else, then languages.
 CRAWL_SOURCE = "src0"
 CORPUS_WEIGHTS: dict[Path, float] = {
     ("selected",): 0.75,
@@ -37,11 +37,15 @@ SEED = 17
 
 
 def divide(budget: float, children: Mapping[Path, float], weights: Mapping[Path, float]) -> dict[Path, float]:
-    """``budget`` over siblings by weight, none above what it has (``children``); shortages go to the others."""
+    """``budget`` over siblings by weight, none above what it has (``children``); shortages go to the others.
+
+    A child that ``weights`` does not name weighs 1, but no more than the least of its named siblings.
+    """
     shares, open_ = {}, dict(children)
+    unlisted = min([1.0, *(weights[child] for child in children if weights.get(child))])
     while open_:
-        total = sum(weights.get(child, 1.0) for child in open_)
-        offered = {child: budget * weights.get(child, 1.0) / total if total else 0.0 for child in open_}
+        total = sum(weights.get(child, unlisted) for child in open_)
+        offered = {child: budget * weights.get(child, unlisted) / total if total else 0.0 for child in open_}
         short = {child: has for child, has in open_.items() if has <= offered[child]}
         if not short:
             return shares | offered
@@ -62,9 +66,11 @@ def leaf_budgets(supply: Mapping[Path, int], weights: Mapping[Path, float], budg
             held[level][leaf[:level]] += tokens * epochs
     given = {(): min(budget, held[0][()])}
     for level in range(1, depth + 1):
-        below = {}
+        below, children = {}, defaultdict(dict)
+        for child, has in held[level].items():
+            children[child[:-1]][child] = has
         for parent, share in given.items():
-            below |= divide(share, {c: has for c, has in held[level].items() if c[:-1] == parent}, weights)
+            below |= divide(share, children[parent], weights)
         given = below
     return given
 
@@ -108,7 +114,7 @@ def source_domain(source: Column) -> Column:
 def corpus_mix(docs: DataFrame, epochs: int, tokenizers: str | None = None) -> DataFrame:
     """The mix of ``docs`` under the corpus's weights."""
     count = token_counter(tokenizers=tokenizers)
-    columns = ["doc_id", source_domain(F.col("source")).alias("domain"), "lang", "source", count("text").alias("n_tokens")]
+    columns = ["doc_id", text_key(), source_domain(F.col("source")).alias("domain"), "lang", "source", count("text").alias("n_tokens")]
     counted = settle(docs.select(*columns), "counted")
     total = counted.agg(F.sum("n_tokens")).first()[0] or 0
     return mix_documents(counted, CORPUS_WEIGHTS, CORPUS_SHARE * total, epochs)
@@ -121,4 +127,4 @@ def keep_mix(docs: DataFrame) -> DataFrame:
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of the whole corpus; small languages are read up to twice."""
-    return corpus_mix(read_table(spark, folder, "documents"), epochs=2)
+    return corpus_mix(read_table(spark, folder, "documents"), epochs=2).drop(TEXT_KEY)

@@ -10,11 +10,29 @@ ROWS_PER_SLICE = 20_000
 MIN_SLICES = 64
 
 
+#: Tells texts of one doc_id apart; named so that no column of a corpus clashes with it.
+TEXT_KEY = "_text_key"
+
+
+def text_key() -> Column:
+    """A number for the ``text`` column; a null text differs from an empty one."""
+    return F.xxhash64("text", F.length("text")).alias(TEXT_KEY)
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``, one per id.  Rows without an id stay: nothing can name them."""
-    named = docs.where(F.col("doc_id").isNotNull())
-    ids = kept.select("doc_id").distinct()
-    return named.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    """The rows of ``docs`` that ``kept`` names by doc_id, and by text too if it has a ``text_key``.
+
+    Of rows with the same id and text one stays; different texts under one id
+    are documents of their own.  Rows without an id stay unless ``kept`` can
+    name them by text.
+    """
+    keyed = docs.withColumn(TEXT_KEY, text_key())
+    by = [c for c in ("doc_id", TEXT_KEY) if c in kept.columns]
+    named, unnamed = keyed.where(F.col("doc_id").isNotNull()), keyed.where(F.col("doc_id").isNull())
+    if TEXT_KEY in by:
+        unnamed = unnamed.join(kept.where(F.col("doc_id").isNull()), TEXT_KEY, "left_semi").dropDuplicates([TEXT_KEY])
+    found = named.join(kept.select(*by), by, "left_semi").dropDuplicates(["doc_id", TEXT_KEY])
+    return found.unionByName(unnamed).drop(TEXT_KEY)
 
 
 def with_running_total(df: DataFrame, keys: list[str], order: Column, value: Column, rows: int, name: str) -> DataFrame:

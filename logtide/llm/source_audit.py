@@ -26,7 +26,7 @@ LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 SHARE_SCALE = 1_000_000_000
 #: Counts (terms times sources) that one task compares, about, and those it holds as a table at a time.
-TASK_CELLS = 4_000_000
+TASK_CELLS = 500_000
 TABLE_CELLS = 250_000
 COUNTS_SCHEMA = "lang string, source string, term string, n long, n_docs long"
 PARTS_SCHEMA = "source string, part string, item string, value long"

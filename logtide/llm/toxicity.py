@@ -27,6 +27,8 @@ THRESHOLD = 0.3
 #: Labelled documents that the model is fitted on, about, and those that one task fits.
 TRAINING_DOCUMENTS = 24_000
 PART_DOCUMENTS = 6_000
+#: Labelled documents of each kind below which no model is fitted.
+LEAST_EXAMPLES = 5
 EPOCHS = 3
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 6.0, 0.0
 
@@ -51,22 +53,31 @@ def sigmoid(x: float) -> float:
 
 
 def fit(examples: Iterable[tuple[str | None, int]]) -> np.ndarray:
-    """Weights after a few passes of FTRL-proximal over (text, 0 or 1)."""
+    """Weights after a few passes of FTRL-proximal over (text, 0 or 1).
+
+    The bias starts at the base rate and is never shrunk, so a text without
+    telling words scores as the examples do on average.
+    """
     data = [(np.unique(features(text)), label) for text, label in examples]
-    z, n = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
+    toxic = sum(label for _, label in data)
+    base = np.log((toxic + 0.5) / (len(data) - toxic + 0.5))
+    z, n, limits = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS), np.full(DIMENSIONS, L1)
+    limits[BIAS] = 0
 
     def weights(at):
-        shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - L1, 0)
+        shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - limits[at], 0)
         return -shrunk / ((BETA + np.sqrt(n[at])) / ALPHA + L2)
 
     for epoch in range(EPOCHS):
         for i in np.random.default_rng(epoch).permutation(len(data)):
             at, label = data[i]
             w = weights(at)
-            slope = sigmoid(w.sum()) - label
+            slope = sigmoid(base + w.sum()) - label
             z[at] += slope - (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / ALPHA * w
             n[at] += slope * slope
-    return weights(slice(None))
+    final = weights(slice(None))
+    final[BIAS] += base
+    return final
 
 
 def train(labelled: DataFrame, parts: int) -> np.ndarray:
@@ -92,19 +103,25 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[DataFrame, int]:
-    """A bounded, repeatable sample of labelled documents outside the held-out quarter, and the parts to fit it in."""
+def training_rows(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> tuple[DataFrame, int] | None:
+    """A bounded, repeatable sample of labelled documents outside the held-out quarter, and the parts to fit it in.
+
+    None if there are too few toxic or too few other documents to learn from.
+    """
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    count = known.count()
+    of_kind = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    if min(of_kind.get(0, 0), of_kind.get(1, 0)) < LEAST_EXAMPLES:
+        return None
+    count = sum(of_kind.values())
     share = min(1.0, documents / max(1, count))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 20)) < int(share * (1 << 20)))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1 << 62)) < int(share * (1 << 62)))
     # About ``documents`` rows of two numbers at most, so they fit every task and the texts need no shuffle.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return rows, max(1, -(-min(count, documents) // PART_DOCUMENTS))
 
 
 def scorer(spark: SparkSession, weights: np.ndarray):
-    """A column function from text to the probability of being toxic.  Null and empty texts get the base rate."""
+    """A column function from text to the probability of being toxic.  Null and empty texts get about the base rate."""
     at = np.flatnonzero(weights)
     model = spark.sparkContext.broadcast((at, weights[at]))
     held: list[np.ndarray] = []
@@ -125,21 +142,27 @@ def scorer(spark: SparkSession, weights: np.ndarray):
     return score
 
 
+def text_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The toxicity of the ``text`` column, from 0 to 1, learned from ``labels``; 0 if they are too few to learn from."""
+    rows = training_rows(docs, labels)
+    return F.lit(0.0) if rows is None else scorer(docs.sparkSession, train(*rows))("text")
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with a toxicity ``score`` from 0 to 1 learned from ``labels`` (doc_id, toxic).
 
     Only texts are scored; labels of the held-out quarter are never read.
-    Null labels are no labels; without any label every score is one half.
-    Repeated rows are scored alike and an empty table gives an empty result.
+    Null labels are no labels.  With fewer than five toxic or five other
+    labelled documents nothing can be learned and every score is 0.  A column
+    ``score`` of ``docs`` is replaced.  Repeated rows are scored alike and an
+    empty table gives an empty result.
     """
-    score = scorer(docs.sparkSession, train(*training_rows(docs, labels)))
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn("score", text_score(docs, labels))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that score at or above the threshold."""
-    columns = docs.columns
-    return toxicity_scores(docs, labels).where(F.col("score") < THRESHOLD).select(*columns)
+    return docs.where(text_score(docs, labels) < THRESHOLD)
 
 
 def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:

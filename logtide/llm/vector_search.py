@@ -22,6 +22,8 @@ from logtide.sources.tables import read_table
 
 TOP_K = 20
 GRID = 64
+#: Scores below this are exact in doubles; larger ones are computed in 64-bit integers.
+EXACT_DOUBLE = 1 << 53
 QUERY_EVERY = 20
 BLOCK_ROWS = 4096
 #: Whole numbers in one cell of the coarse copy.
@@ -31,12 +33,12 @@ RESULT_SCHEMA = "query_id long, vec_id long, score long"
 
 def grid_vector(vector: Column, grid: int = GRID) -> Column:
     """Each component x as floor(grid * x)."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * grid).cast("int"))
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * grid).cast("long"))
 
 
 def usable(vector: Column) -> Column:
-    """Whether the vector is there and all its components are finite numbers."""
-    odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+    """Whether the vector is there and all its components are finite numbers that fit the grid."""
+    odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) * GRID >= F.lit(2.0**63)))
     return vector.isNotNull() & (F.size(vector) > 0) & ~odd
 
 
@@ -71,11 +73,20 @@ def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k:
         yield row, rows[chosen], scores[chosen]
 
 
+def best_of_large(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """What ``best_in_block`` gives, for whole numbers whose scores doubles cannot hold."""
+    for row, query in enumerate(queries):
+        others = np.flatnonzero(np.arange(len(vectors)) != own[row])
+        scores = vectors[others] @ query
+        chosen = scores >= np.partition(scores, -k)[-k] if len(scores) > k else slice(None)
+        yield row, others[chosen], scores[chosen]
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = TOP_K) -> DataFrame:
     """The k best partners of every query row: query_id, rank, vec_id, score; ties go to the smaller vec_id.
 
-    ``vectors`` has (vec_id, vector of whole numbers), all of one length.
-    Rows without a vector or an id take no part.  Of vectors that are equal
+    ``vectors`` has (vec_id, vector of whole numbers); only vectors of one
+    length are partners.  Scores must fit 64 bits.  Rows without a vector or an id take no part.  Of vectors that are equal
     only the k + 1 smallest ids can be in any result, so the others are no
     candidates; a vector that fills a third of the table costs nothing.
     Repeated rows count once.  An empty table gives an empty result.
@@ -90,13 +101,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = TOP_K) -> DataFrame:
     query_blocks = max(1, -(-queries.count() // BLOCK_ROWS))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
     query_block = F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(query_blocks))
-    left = queries.select(query_block.alias("q"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("c"), "vec_id", "vector")
-    right = candidates.select(F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"), block.alias("c"), "vec_id", "vector")
+    size = F.size("vector").alias("n")
+    left = queries.select(query_block.alias("q"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("c"), size, "vec_id", "vector")
+    right = candidates.select(F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"), block.alias("c"), size, "vec_id", "vector")
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = table.column("vec_id").to_numpy()
         flat = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return ids, flat.astype(np.float64).reshape(len(ids), -1)
+        return ids, flat.reshape(len(ids), -1)
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -106,15 +118,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = TOP_K) -> DataFrame:
             ids, held = matrix(stored)
             at = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
             own = np.where(ids[at] == query_ids, at, -1)
+            largest = [float(np.abs(side.astype(np.float64)).max()) + CELL for side in (wanted, held)]
+            small = largest[0] * largest[1] * wanted.shape[1] < EXACT_DOUBLE
+            if small:
+                wanted, held = wanted.astype(np.float64), held.astype(np.float64)
             for start in range(0, len(wanted), 512):
                 part = slice(start, start + 512)
-                for row, places, scores in best_in_block(wanted[part], held, own[part], k):
+                for row, places, scores in (best_in_block if small else best_of_large)(wanted[part], held, own[part], k):
                     best = np.lexsort((ids[places], -scores))[:k]
                     found.append((np.full(len(best), query_ids[start + row]), ids[places[best]], scores[best].astype(np.int64)))
         columns = [np.concatenate(column) for column in zip(*found)] if found else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(["query_id", "vec_id", "score"], columns)))
 
-    pairs = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInArrow(search, RESULT_SCHEMA)
+    pairs = left.groupBy("q", "c", "n").cogroup(right.groupBy("q", "c", "n")).applyInArrow(search, RESULT_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

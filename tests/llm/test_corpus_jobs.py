@@ -239,6 +239,12 @@ def test_mix_budgets_and_selection(spark, no_docs):
     assert mixing.corpus_mix(no_docs, 1, TOKENIZERS).count() == 0
 
 
+def test_unlisted_branches_get_little():
+    supply = {("a", lang, "x"): 1000 for lang in ("en", "de", "it")}
+    given = mixing.leaf_budgets(supply, {("a", "en"): 0.55, ("a", "de"): 0.15}, 750, 1)
+    assert given == pytest.approx({("a", "en", "x"): 750 * 0.55 / 0.85, ("a", "de", "x"): 750 * 0.15 / 0.85, ("a", "it", "x"): 750 * 0.15 / 0.85})
+
+
 def test_token_rollup_follows_changes(spark, docs):
     current = {}
 
@@ -284,6 +290,13 @@ def test_vector_search_is_exact(spark):
             best = sorted((-int(grid[q] @ grid[i]), i) for i in range(700) if i != q)[:20]
             want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
         assert len(got) == len(want) and set(map(tuple, got)) == want
+    # Made-up vectors of another length, and components whose scores only integers hold exactly.
+    large = [(3000 + i, [2.0**22 + i, 3.0, float(i)]) for i in range(30)]
+    other = spark.createDataFrame(large, "vec_id long, embedding array<double>").select("vec_id", vector_search.grid_vector(vector_search.F.col("embedding")).alias("vector"))
+    exact = {i: [int(64 * x) for x in v] for i, v in large}
+    got = vector_search.nearest(prepared.unionByName(other), prepared.vec_id % 20 == 0).where("query_id >= 3000").collect()
+    want = [(q, sorted((-sum(a * b for a, b in zip(exact[q], exact[i])), i) for i in exact if i != q)[:20]) for q in (3000, 3020)]
+    assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got} == {(q, n, i, -s) for q, best in want for n, (s, i) in enumerate(best, 1)}
     assert vector_search.nearest(prepared.limit(0), prepared.vec_id % 20 == 0).count() == 0
     assert vector_search.nearest(prepared.where("vec_id < 5"), prepared.vec_id % 20 == 0).count() == 4
 
@@ -306,7 +319,29 @@ def test_toxicity_on_held_out_documents(spark, no_docs):
     assert all((row["score"] >= toxicity.THRESHOLD) == (row["doc_id"] % 5 == 0) for row in tested)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in scored)
     assert toxicity.toxicity_scores(no_docs, labels).count() == 0
-    assert {row["score"] for row in toxicity.toxicity_scores(docs, labels.limit(0)).collect()} == {0.5}
+    assert {row["score"] for row in toxicity.toxicity_scores(docs, labels.limit(0)).collect()} == {0.0}
+
+
+def test_few_labels_drop_nothing(docs):
+    clean = docs.sparkSession.createDataFrame([(i, 0) for i in range(100, 110)], "doc_id long, toxic int")
+    one_kind = docs.sparkSession.createDataFrame([(i, 1) for i in range(100, 110)], "doc_id long, toxic int")
+    for labels in (clean, clean.limit(0), one_kind):
+        kept = toxicity.drop_toxic(docs.withColumn("score", toxicity.F.lit("own")), labels)
+        assert kept.count() == docs.count() and kept.where("score = 'own'").count() == docs.count()
+
+
+def test_words_without_meaning_score_as_the_examples_do():
+    weights = toxicity.fit([(prose(i, 20), int(i % 50 == 0)) for i in range(500)])
+    assert toxicity.sigmoid(weights[toxicity.BIAS]) < 0.1
+
+
+def test_dedup_keeps_each_text_once(spark):
+    # Made-up rows: three texts under two ids, equal texts without an id, and a row that is there twice.
+    rows = [(1, "one"), (1, "two"), (2, "three"), (None, "four"), (None, "fo ur"), (None, "one"), (3, "five"), (3, "five")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_dedup.drop_copies(docs).collect()
+    assert sorted(row.text.replace(" ", "") for row in kept) == ["five", "four", "one", "three", "two"]
+    assert {row.doc_id for row in kept if row.text == "one"} == {1}
 
 
 def test_exact_copies(docs, no_docs, monkeypatch):
@@ -320,7 +355,7 @@ def test_exact_copies(docs, no_docs, monkeypatch):
         keep = min(members)[3]
         for n, member in enumerate(sorted(members)):
             want[(member[3], keep, len(members), n == 0, hashlib.sha256(text.encode()).hexdigest())] += 1
-    assert Counter(map(tuple, exact_dedup.find_copies(docs.repartition(7)).collect())) == want
+    assert Counter(map(tuple, exact_dedup.find_copies(docs.repartition(7)).drop("_text_key").collect())) == want
     assert exact_dedup.find_copies(no_docs).count() == 0
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns and kept.where("doc_id IS NOT NULL").count() == len([g for g in groups.values() if min(g)[3] is not None])
@@ -342,5 +377,8 @@ def test_languages_of_held_out_documents(spark, no_docs):
     tested = [row for i, row in got.items() if i < 5000 and zlib.crc32(str(i).encode()) % 4 == 2]
     assert len(tested) > 150 and sum(row["lang_pred"] == row["lang"] for row in tested) >= 0.98 * len(tested)
     assert all(0 <= row["score"] <= 1 for row in got.values())
+    many = [(i, f"{chr(0x4E00 + i % 300)}{chr(0x5E00 + i % 300)} " * 9, f"l{i % 300}", "a", None) for i in range(3000)]
+    learned = language_id.predict_languages(spark.createDataFrame(many, DOC_SCHEMA), language_id.train(spark.createDataFrame(many, DOC_SCHEMA)))
+    assert learned.where("lang_pred = lang").count() >= 0.98 * len(many)  # 300 made-up languages, none left out
     assert language_id.predict_languages(docs, language_id.train(no_docs)).where("lang_pred != 'und'").count() == 0
     assert language_id.predict_languages(no_docs, language_id.train(docs)).count() == 0
