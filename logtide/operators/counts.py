@@ -138,10 +138,12 @@ def approx_distinct_clients_per_hour(cleansed: DataFrame, lg_k: int = 14) -> Dat
 
     A sketch with 2**14 registers is exact or nearly so for small hours and
     has a standard error under 1% for large ones, far inside the 5% bound.
+    Clients are sketched by hash: a sketch of texts would leave out the empty one.
     Each task keeps one sketch of bounded size per hour, whatever the traffic;
     an hour without clients gives 0.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", lg_k))
+    client = F.when(F.col("client_ip").isNotNull(), F.xxhash64("client_ip"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(client, lg_k))
     return (
         cleansed.select(_with_day_hour(cleansed), "client_ip")
         .groupBy("day_hour")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import ipaddress
 import math
@@ -11,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from logtide.functions.parsing import LOG_PATTERN
-from logtide.operators import day_summaries, networks, regularity, templates
+from logtide.operators import counts, day_summaries, networks, regularity, site_paths, templates
 from logtide.plans import patterns
 from logtide.sources import clustered
 from logtide.workspace import fresh_workspace
@@ -154,6 +155,54 @@ def test_templates_label_later_paths(spark):
     assert got == {"/products/new/reviews": "/products/*/reviews", "/about": "/about", "/nowhere": None, "/products/new/other": None}
 
 
+def plain_site_paths(requests, per_mille=5):
+    """Every frequent sequence by trying all extensions on every visit; ``requests`` are (client, second, section)."""
+    visits, last = [], {}
+    for client, second, section in sorted(set(requests)):
+        if client not in last or second - last[client] > 1800:
+            visits.append([])
+        visits[-1].append((second, section))
+        last[client] = second
+    sections, found, level = {s for _, _, s in requests}, {}, [()]
+
+    def follows(visit, path):
+        end = -1
+        for wanted in path:
+            end = min((t for t, s in visit if s == wanted and t > end), default=None)
+            if end is None:
+                return False
+        return True
+
+    while level:
+        counts = {(*path, s): sum(follows(visit, (*path, s)) for visit in visits) for path in level for s in sections}
+        level = [path for path, n in counts.items() if n * 1000 >= per_mille * len(visits)]
+        found |= {" > ".join(path): (len(path), counts[path], counts[path] / len(visits)) for path in level if len(path) > 1}
+    return found
+
+
+def test_frequent_site_paths(spark, tables_dir):
+    requests = []
+    for row in spark.read.parquet(f"{tables_dir}/access_lines.parquet").select("value").collect():
+        match = re.match(LOG_PATTERN, row.value)
+        if match and re.match(r"\d\d/[A-Za-z]{3}/\d{4}:\d\d:\d\d:\d\d( |$)", match[2]):
+            with contextlib.suppress(ValueError):
+                at = dt.datetime.strptime(match[2].split(" ")[0], "%d/%b/%Y:%H:%M:%S")
+                requests.append((match[1], int((at - dt.datetime(1970, 1, 1)).total_seconds()), "/".join(match[4].split("?")[0].split("/")[:2])))
+    got = {row.path: tuple(row)[1:] for row in patterns.frequent_site_paths(spark, tables_dir).collect()}
+    assert got == plain_site_paths(requests) and got
+
+
+def test_site_paths_of_any_length(spark):
+    # Made-up visits: three follow /a > /b > /a > /c, one with steps in the same second, one in reverse.
+    steps = [(client, i * 10, s) for client in "xyz" for i, s in enumerate(["/a", "/b", "/a", "/c"])]
+    steps += [("v", 5, "/a"), ("v", 5, "/b"), ("v", 9, "/c"), ("w", 1, "/c"), ("w", 2, "/b"), ("w", 9000, "/a")]
+    rows = [(c, f"{dt.datetime(2024, 3, 1) + dt.timedelta(seconds=t):%d/%b/%Y:%H:%M:%S} +0000", s + "/x?y") for c, t, s in steps]
+    parsed = spark.createDataFrame(rows * 2, "client_ip string, datetime string, request string")
+    got = {row.path: tuple(row)[1:] for row in site_paths.frequent_site_paths(parsed, fresh_workspace(spark, "tests"), 400).collect()}
+    assert got == plain_site_paths(steps, 400)
+    assert got["/a > /b > /a > /c"] == (4, 3, 0.5)
+
+
 def test_clustered_files_skip_most_files(spark):
     # Made-up traffic: one client with a tenth of all rows, one busy hour, and rows without client or time.
     hour = "CASE WHEN id % 9 = 0 THEN 100 ELSE id * 7919 % 700 END"
@@ -174,3 +223,9 @@ def test_clustered_files_skip_most_files(spark):
         assert clustered.files_for(spark, folder, hour=at).count() < len(files) / 2
         want = rows.where(f"date_trunc('hour', datetime) = timestamp_ntz '{at}' AND client_ip = '10.0.0.1'").count()
         assert clustered.look_up(spark, folder, client="10.0.0.1", hour=at).count() == want
+
+
+def test_empty_address_is_one_client(spark):
+    rows = [("", dt.datetime(2024, 3, 1)), ("10.0.0.1", dt.datetime(2024, 3, 1)), (None, dt.datetime(2024, 3, 2))]
+    found = counts.approx_distinct_clients_per_hour(spark.createDataFrame(rows, "client_ip string, datetime timestamp_ntz"))
+    assert {(row.day_hour, row.n_clients_est) for row in found.collect()} == {("2024-03-01 0", 2.0), ("2024-03-02 0", 0.0)}
