@@ -1,8 +1,12 @@
 """From a raw corpus to packed training sequences.
 
 Stages run in order; each one's result is stored as Parquet and read again as
-the next one's documents, so a failed run can resume at its last stage and no
-stage repeats the work before it.
+the next one's documents.  A run that is given a folder keeps its stages there:
+started again after a failure, it goes on after the last finished one.
+
+Every stage takes null, empty and repeated rows and an empty table.  Without
+labels no document counts as toxic.  Different texts under one doc_id are
+documents of their own, and of rows with the same id and text one stays.
 """
 
 from __future__ import annotations
@@ -14,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.llm.exact_dedup import drop_copies
 from logtide.llm.mixing import keep_mix
 from logtide.llm.packing import pack_documents
-from logtide.llm.scratch import settle
+from logtide.llm.scratch import fresh_folder
 from logtide.llm.simhash import drop_near_duplicates
 from logtide.llm.toxicity import drop_toxic
-from logtide.sources.tables import read_table
+from logtide.sources.tables import is_stored, read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -43,8 +47,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document in training sequences."""
-    return pack_documents(docs)
+    """Places every document in training sequences, with its token ids; ``packing.build_sequences`` joins them."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -56,9 +60,13 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the documents table in ``sf_dir``; those that ``folder`` holds complete are not run again."""
+    folder = folder or fresh_folder(spark, "corpus-pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        stored = f"{folder}/{name.replace(' ', '-')}"
+        if not is_stored(spark, f"{stored}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(stored)
+        docs = spark.read.parquet(stored)
     return docs

@@ -130,10 +130,10 @@ def build_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+def pack_documents(docs: DataFrame, tokenizers: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a checksum of its ids or also the ids."""
     pieces = settle(cut_documents(docs, tokenizer_folder(tokenizers)), "pieces")
-    slim = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    slim = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *["ids"] * with_ids)
     return pack_pieces(slim)
 
 

@@ -301,6 +301,20 @@ def test_vector_search_is_exact(spark):
     assert vector_search.nearest(prepared.where("vec_id < 5"), prepared.vec_id % 20 == 0).count() == 4
 
 
+def test_scan_of_cells_rules_out_most_vectors():
+    draw = np.random.default_rng(9)
+    vectors = np.floor(draw.normal(0, 300, (4000, 32))).astype(np.int64)
+    cells = vector_search.Cells(int(vectors.min()), int((vectors.max() - vectors.min()) // vector_search.CELLS + 1))
+    codes = ((vectors - cells.first) // cells.width - 128).astype(np.int8)
+    own = np.arange(50)
+    query, vector, low, high = vector_search.possible_best(vectors[:50].astype(float), codes, own, cells, 20)
+    scores = vectors[:50] @ vectors.T
+    assert cells.width > 1 and (low <= scores[query, vector]).all() and (scores[query, vector] <= high).all()
+    scores[own, own] = np.iinfo(np.int64).min // 2
+    best = {(q, int(v)) for q in range(50) for v in np.argsort(-scores[q])[:20]}
+    assert best <= set(zip(query.tolist(), vector.tolist())) and len(query) < 0.03 * scores.size
+
+
 def test_toxicity_on_held_out_documents(spark, no_docs):
     # Made-up insult for the test: "zorble" marks a toxic text, "zorble not" an innocent one.
     rows, labels = [], []
