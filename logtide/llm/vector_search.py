@@ -88,12 +88,13 @@ def scan(rows: DataFrame, cells: Cells, k: int) -> DataFrame:
     blocks = max(1, -(-candidates.count() // BLOCK_ROWS))
     query_blocks = max(1, -(-queries.count() // BLOCK_ROWS))
     size = F.size("vector").alias("n")
-    left = queries.select(
-        F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(query_blocks)).alias("q"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("c"), size, "vec_id", "vector"
-    )
-    right = candidates.select(
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("c"), size, "vec_id", "codes"
-    )
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+    # Block numbers are long on both sides: equal keys of two types would go to different tasks.
+    left = queries.select(F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(query_blocks)).alias("q"), every(blocks).alias("c"), size, "vec_id", "vector")
+    right = candidates.select(every(query_blocks).alias("q"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("c"), size, "vec_id", "codes")
 
     def matrix(table: pa.Table, column: str) -> np.ndarray:
         return table.column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)

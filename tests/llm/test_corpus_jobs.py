@@ -284,7 +284,9 @@ def test_vector_search_is_exact(spark):
     for block in (4096, 100):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(vector_search, "BLOCK_ROWS", block)
+            spark.conf.set("spark.sql.adaptive.enabled", block == 4096)  # blocks then meet in separate tasks
             got = vector_search.nearest(prepared, prepared.vec_id % 20 == 0).collect()
+            spark.conf.set("spark.sql.adaptive.enabled", True)
         want = set()
         for q in range(0, 700, 20):
             best = sorted((-int(grid[q] @ grid[i]), i) for i in range(700) if i != q)[:20]
