@@ -31,6 +31,8 @@ TRAINING_PER_LANGUAGE, TRAINING_DOCUMENTS = 500, 20_000
 LANDMARKS_PER_LANGUAGE, LANDMARKS = 40, 2_000
 RIDGE = 1e-2
 BATCH_TEXTS = 64
+#: Languages whose counts are told to every task, some MB at most; with more of them texts are joined by shuffle.
+TOLD_LANGUAGES = 100_000
 
 
 class Model(NamedTuple):
@@ -73,6 +75,7 @@ def train(docs: DataFrame) -> Model:
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("doc_id")))
     counts = known.groupBy("lang").count()
     languages = max(1, counts.count())
+    counts = F.broadcast(counts) if languages <= TOLD_LANGUAGES else counts
     texts = min(TRAINING_PER_LANGUAGE, max(1, TRAINING_DOCUMENTS // languages))
     landmarks = min(LANDMARKS_PER_LANGUAGE, max(1, LANDMARKS // languages))
     # Twice the wanted number and some more, so that hardly any language falls short.
