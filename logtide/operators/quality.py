@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions import numbers, text, timefmt
@@ -11,6 +11,28 @@ from logtide.operators.parse import is_parsed
 from logtide.schemas import DEDUP_KEY
 
 
+# More than the numbers of 64 bits, so that a time and a row id fit one decimal.
+ID_RANGE = "20000000000000000000BD"
+SMALLEST_ID = "9223372036854775808BD"
+
+
+def arrival_key() -> Column:
+    """received_at and row_id as one number of the same order.
+
+    Hash aggregation can hold its minimum in place; the minimum of a struct
+    would sort all rows before and after the shuffle.
+    """
+    return F.expr(
+        f"cast(unix_micros(received_at) as decimal(18, 0)) * {ID_RANGE}"
+        f" + (cast(row_id as decimal(19, 0)) + {SMALLEST_ID})"
+    )
+
+
+def arrived_row(key: str) -> Column:
+    """The row_id in the arrival key column ``key``."""
+    return F.expr(f"cast(pmod({key}, {ID_RANGE}) - {SMALLEST_ID} as bigint)")
+
+
 def bad_time_report(parsed: DataFrame) -> DataFrame:
     """Parsed lines whose time text, stripped, is not a valid dd/MMM/yyyy:HH:mm:ss time."""
     parsed_time = timefmt.parse_log_time(text.blank_to_null(F.col("datetime")))
@@ -25,13 +47,13 @@ def duplicate_groups(parsed: DataFrame) -> DataFrame:
     n_lines counts every line of the key, n_targets its distinct request
     texts, and kept_line_id is the earliest received, ties to the smaller id.
     Two aggregations (per key and target, then per key) replace a distinct
-    count, so every step is a partial aggregation.
+    count, so every step is a partial aggregation.  Targets are told apart by
+    their SHA-256, which keeps long ones out of the shuffle.
     """
-    first = F.struct("received_at", "row_id")
     per_target = (
         parsed.where(is_parsed())
-        .groupBy(*DEDUP_KEY, "request")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(first).alias("first"))
+        .groupBy(*DEDUP_KEY, F.sha2("request", 256).alias("target"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(arrival_key()).alias("first"))
     )
     return (
         per_target.groupBy(*DEDUP_KEY)
@@ -41,27 +63,29 @@ def duplicate_groups(parsed: DataFrame) -> DataFrame:
             F.min("first").alias("first"),
         )
         .where(F.col("n_lines") >= 2)
-        .select(*DEDUP_KEY, "n_lines", "n_targets", F.col("first.row_id").alias("kept_line_id"))
+        .select(*DEDUP_KEY, "n_lines", "n_targets", arrived_row("first").alias("kept_line_id"))
     )
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:
-    """File positions shipped more than once, the first copy received, and whether all copies agree."""
+    """File positions shipped more than once, the first copy received, and whether all copies agree.
+
+    Copies are compared by the SHA-256 of their text.
+    """
+    per_text = (
+        lines.withColumnRenamed("line_id", "row_id")
+        .groupBy("file_name", "line_no", F.sha2("value", 256).alias("text"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(arrival_key()).alias("first"))
+    )
     return (
-        lines.groupBy("file_name", "line_no")
+        per_text.groupBy("file_name", "line_no")
         .agg(
-            F.count(F.lit(1)).alias("n_copies"),
-            F.min(F.struct("received_at", "line_id")).alias("first"),
-            (F.min("value") == F.max("value")).alias("same_text"),
+            F.sum("n").cast("long").alias("n_copies"),
+            F.min("first").alias("first"),
+            (F.count(F.lit(1)) == 1).alias("same_text"),
         )
         .where(F.col("n_copies") >= 2)
-        .select(
-            "file_name",
-            "line_no",
-            "n_copies",
-            F.col("first.line_id").alias("first_line_id"),
-            "same_text",
-        )
+        .select("file_name", "line_no", "n_copies", arrived_row("first").alias("first_line_id"), "same_text")
     )
 
 

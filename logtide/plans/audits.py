@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.functions import text, timefmt
+from logtide.functions import numbers, text, timefmt
 from logtide.functions.numbers import DECIMAL_TEXT, FLOAT_TEXT, INTEGER_TEXT
 from logtide.functions.parsing import FIELD_GROUPS, LOG_PATTERN
 from logtide.functions.text import SCRUB_CHARS
 from logtide.operators import behaviour, clean, parse, quality
+from logtide.schemas import DEDUP_KEY
 from logtide.sources.catalog import replace_table
 from logtide.sources.tables import read_lines, read_table
 from logtide.workspace import fresh_workspace
@@ -111,22 +112,29 @@ def layer_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines survive each step from text to the curated layer, in one pass.
 
     Each dedup survivor carries the number of lines it stands for, so the
-    line counts and the layer counts come from the same aggregation.
+    line counts and the layer counts come from the same aggregation.  Fields
+    that are only counted as missing go through the dedup as flags.
     """
-    parsed = _parsed(spark, tables_dir, keep=["received_at"])
+    parsed = _parsed(spark, tables_dir, keep=["received_at"]).select(
+        "received_at",
+        "row_id",
+        *DEDUP_KEY,
+        numbers.bytes_to_kb(F.col("size")).isNull().alias("no_size"),
+        F.col("referer").isin("-", "NA").alias("no_referer"),
+        F.col("user_agent").isin("-", "NA").alias("no_agent"),
+    )
     survivors = parse.dedup_requests(parsed, group_size_col="_lines")
-    raw = clean.mark_missing(clean.bytes_to_kb(clean.scrub_request(survivors)))
     wall = timefmt.parse_log_time(text.blank_to_null(F.col("datetime")))
-    return raw.agg(
+    return survivors.agg(
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.sum(F.when(~parse.is_parsed(), F.col("_lines"))), F.lit(0))
         .cast("long")
         .alias("n_unparsed"),
         F.count(F.lit(1)).alias("n_after_dedup"),
         F.count_if(wall.isNull()).alias("n_null_time"),
-        F.count_if(F.col("size_in_kb").isNull()).alias("n_null_size"),
-        F.count_if(F.col("referer") == "NA").alias("n_referer_na"),
-        F.count_if(F.col("user_agent") == "NA").alias("n_agent_na"),
+        F.count_if("no_size").alias("n_null_size"),
+        F.count_if("no_referer").alias("n_referer_na"),
+        F.count_if("no_agent").alias("n_agent_na"),
     )
 
 

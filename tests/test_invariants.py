@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from logtide.operators import amplify, counts, parse
+from logtide.operators import amplify, counts, parse, quality
 from logtide.plans import load_test, reports
 from logtide.sources.tables import read_table
 
@@ -152,3 +152,17 @@ def test_amplified_hourly_counts_brute_force(spark, small_dir):
         want[hour] = want.get(hour, 0) + 1
     got = {r.day_hour: r.count_of_records for r in load_test.amplified_hourly_counts(spark, small_dir).collect()}
     assert got == want
+
+
+def test_arrival_key_orders_and_returns_any_row(spark):
+    rows = [(t, i) for t in ("0001-01-01 00:00:00", "1969-12-31 23:59:59.999999", "2024-01-01 00:00:00", "9999-12-31 00:00:00") for i in (-(2**63), -1, 0, 7, 2**63 - 1)]
+    times = spark.createDataFrame(rows, "t string, row_id long").selectExpr("cast(t as timestamp) AS received_at", "row_id")
+    keyed = times.select("row_id", quality.arrival_key().alias("key")).orderBy("key").select("row_id", quality.arrived_row("key").alias("back"))
+    assert [tuple(row) for row in keyed.collect()] == [(i, i) for _, i in rows]
+
+
+def test_duplicate_reports_do_not_sort_rows(spark):
+    lines = spark.createDataFrame([], "file_name string, line_id long, line_no long, received_at timestamp, value string")
+    for report in (quality.redelivered_lines(lines), quality.duplicate_groups(parse.parse_access_log(lines, keep=["received_at"]))):
+        plan = report._jdf.queryExecution().sparkPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
