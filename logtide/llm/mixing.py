@@ -5,7 +5,8 @@ domain's among its languages, each language's among its sources.  A branch
 that has fewer tokens than its share takes what it has, and the shortage goes
 to its siblings; only what they cannot take either goes to the branches above.
 Each leaf then takes whole passes over its documents (epochs), and of the last
-pass the first documents in a seeded order until its tokens are reached.
+pass the first documents until its tokens are reached.  Every epoch has a
+seeded order of its own.
 """
 
 from __future__ import annotations
@@ -76,9 +77,10 @@ def leaf_budgets(supply: Mapping[Path, int], weights: Mapping[Path, float], budg
 
 
 def mix_documents(counted: DataFrame, weights: Mapping[Path, float], budget: float, epochs: int = 1, seed: int = SEED) -> DataFrame:
-    """The rows of ``counted`` (doc_id, n_tokens and the columns of LEVELS) that form the mix, with their ``epoch``.
+    """The rows of ``counted`` (doc_id, n_tokens and the columns of LEVELS) that form the mix, with their ``epoch`` and ``position``.
 
-    A document comes once for each pass that takes it.  A leaf goes over its
+    A document comes once for each pass that takes it; an epoch is read by
+    ascending ``position``, a number without further meaning.  A leaf goes over its
     tokens by less than one document.  Null levels are a branch of their own;
     documents without tokens come along with the others of their leaf.
     Repeated rows are separate documents; other columns are kept; an empty
@@ -95,15 +97,21 @@ def mix_documents(counted: DataFrame, weights: Mapping[Path, float], budget: flo
         plan.append((*leaf, whole, tokens - whole * supply[leaf]))
     budgets = spark.createDataFrame(plan, ", ".join(f"{level} string" for level in LEVELS) + ", _whole int, _rest double")
 
-    order = F.xxhash64("doc_id", F.lit(seed))
-    placed = with_running_total(counted, LEVELS, order, F.col("n_tokens"), sum(row["rows"] for row in leaves), "_before")
+    named_by = [c for c in ("doc_id", TEXT_KEY) if c in counted.columns]
+
+    def position(epoch: Column) -> Column:
+        return F.xxhash64(*named_by, F.lit(seed), epoch.cast("int"))
+
     same = F.lit(True)
     for level in LEVELS:
-        same &= placed[level].eqNullSafe(budgets[level])
+        same &= counted[level].eqNullSafe(budgets[level])
+    planned = counted.join(budgets, same).select(*[counted[c] for c in counted.columns], "_whole", "_rest")
+    last = position(F.col("_whole") + 1)
+    placed = with_running_total(planned, LEVELS, last, F.col("n_tokens"), sum(row["rows"] for row in leaves), "_before")
     passes = F.col("_whole") + (F.col("_before") < F.col("_rest")).cast("int")
-    chosen = placed.join(F.broadcast(budgets), same).select(*[placed[c] for c in counted.columns], passes.alias("_passes"))
-    taken = chosen.where(F.col("_passes") > 0)
-    return taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_passes")))).drop("_passes")
+    taken = placed.select(*counted.columns, passes.alias("_passes")).where(F.col("_passes") > 0)
+    epochs_of = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_passes")))).drop("_passes")
+    return epochs_of.withColumn("position", position(F.col("epoch")))
 
 
 def source_domain(source: Column) -> Column:

@@ -33,6 +33,10 @@ BITS_PER_KEY = 4
 MIN_BLOCKS = 64
 #: 1 MB: the filter travels with every task, so it stops growing here; more rules then mean more exact checks.
 MAX_BLOCKS = 1 << 17
+#: Rule lists with at most this much text go to every task; longer ones are joined by shuffle.
+BROADCAST_BYTES = 8 << 20
+#: In the shuffle each rule is there this many times, so that one that fits most urls is shared by tasks.
+COPIES_OF_RULES = 32
 
 
 def url_host(url: Column) -> Column:
@@ -75,6 +79,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     path.  Of rules of equal length the one with the longer host decides; a
     rule listed with both verdicts blocks.  Repeated rows give repeated
     results, other columns are left out, and an empty rule list is fine.
+    Urls that the filter clears are judged where they are read.
     """
     listed = (
         rules.where(F.col("host").isNotNull() & F.col("path").isNotNull())
@@ -82,7 +87,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .agg(F.max("verdict").alias("listed"))
     )
     # Path lengths are few, whatever the number of rules: at most the longest path's.
-    facts = listed.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.length("rule_path")).alias("lengths")).first()
+    text_bytes = F.sum(F.octet_length("rule_host") + F.octet_length("rule_path") + F.lit(32))
+    facts = listed.agg(F.count(F.lit(1)).alias("n"), text_bytes.alias("bytes"), F.collect_set(F.length("rule_path")).alias("lengths")).first()
     blocks = MIN_BLOCKS
     while blocks < min(MAX_BLOCKS, facts["n"] / RULES_PER_BLOCK):
         blocks *= 2
@@ -101,17 +107,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         bits = key_bits(key)
         return F.get(F.col("words"), key_block(key, blocks)).bitwiseAND(bits) == bits
 
+    def with_hits(urls: DataFrame) -> DataFrame:
+        parts = urls.select("*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), words.alias("words"))
+        return parts.withColumn("hits", F.filter(F.flatten(F.transform(suffixes, keys_of)), maybe_listed)).drop("words")
+
+    found = with_hits(pages.select("page_id", "url"))
+    cleared = found.where(F.size("hits") == 0).select(
+        "page_id", "url", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict")
+    )
     # Equal rows are judged once and repeated at the end.
-    urls = pages.groupBy("page_id", "url").agg(F.count(F.lit(1)).alias("copies"))
-    candidates = urls.select("*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), words.alias("words"))
-    hits = candidates.select(
-        "page_id", "url", "copies", "host", "path",
-        F.explode_outer(F.filter(F.flatten(F.transform(suffixes, keys_of)), maybe_listed)).alias("hit"),
-    ).select("page_id", "url", "copies", "host", "path", "hit.*")
+    urls = found.where(F.size("hits") > 0).groupBy("page_id", "url").agg(F.count(F.lit(1)).alias("copies"))
+    hits = with_hits(urls).select("page_id", "url", "copies", "host", "path", F.explode("hits").alias("hit")).select(
+        "page_id", "url", "copies", "host", "path", "hit.*"
+    )
     rule = F.concat("rule_host", "rule_path")
     best = F.max(F.when(F.col("listed").isNotNull(), F.struct(F.length(rule).alias("n"), F.length("rule_host").alias("h"), rule.alias("rule"), "listed")))
-    return (
-        hits.join(listed, ["rule_host", "rule_path"], "left")
+    checked = (
+        with_verdicts(hits, listed, facts["bytes"] or 0)
         .groupBy("page_id", "url", "copies", "host", "path")
         .agg(best.alias("best"))
         .select(
@@ -122,6 +134,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         )
         .drop("copy")
     )
+    return cleared.unionByName(checked)
+
+
+def with_verdicts(hits: DataFrame, listed: DataFrame, text_bytes: int) -> DataFrame:
+    """``hits`` with the verdict ``listed`` of their rule, null where the filter was wrong."""
+    if text_bytes <= BROADCAST_BYTES:
+        return hits.join(F.broadcast(listed), ["rule_host", "rule_path"], "left")
+    copies = listed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES_OF_RULES - 1))))
+    spread = hits.withColumn("copy", F.pmod(F.xxhash64("page_id", "url"), F.lit(COPIES_OF_RULES)).cast("int"))
+    return spread.join(copies, ["rule_host", "rule_path", "copy"], "left")
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,15 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_long_rule_lists_are_joined_by_shuffle(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, f"http://h{i % 50}.com/a/{i}") for i in range(400)] + [(0, "http://h0.com/a/0")], "page_id long, url string")
+    rules = spark.createDataFrame([("com", "/", "block")] + [(f"h{i}.com", "/a", "allow") for i in range(20)], "host string, path string, verdict string")
+    want = sorted(url_rules.judge_urls(pages, rules).collect())
+    monkeypatch.setattr(url_rules, "BROADCAST_BYTES", 0)
+    assert sorted(url_rules.judge_urls(pages, rules).collect()) == want
+    assert len(want) == 401 and sum(row["verdict"] == "allow" for row in want) == 161
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(url_rules.UPPER, url_rules.LOWER)))
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
@@ -236,6 +245,14 @@ def test_mix_budgets_and_selection(spark, no_docs):
     assert sorted(mix.collect()) == sorted(mixing.mix_documents(counted.repartition(5), weights, 1000, epochs=1).collect())
     twice = mixing.mix_documents(counted.where("domain = 'a'"), {}, 2100, epochs=2)
     assert twice.groupBy("doc_id").count().where("count != 2").count() == 0
+
+    # A pass that is cut short takes the first documents of its own order, which is not that of the pass before.
+    partly = mixing.mix_documents(counted.where("domain = 'b'"), {}, 7000, epochs=2).collect()
+    orders = [[row["doc_id"] for row in sorted(partly, key=lambda r: r["position"]) if row["epoch"] == epoch] for epoch in (1, 2)]
+    assert [len(order) for order in orders] == [500, 200]
+    assert orders[1] != [doc for doc in orders[0] if doc in set(orders[1])]
+    whole = mixing.mix_documents(counted.where("domain = 'b'"), {}, 10_000, epochs=2).where("epoch = 2").orderBy("position").collect()
+    assert [row["doc_id"] for row in whole[:200]] == orders[1]
     assert mixing.corpus_mix(no_docs, 1, TOKENIZERS).count() == 0
 
 
@@ -260,13 +277,18 @@ def test_token_rollup_follows_changes(spark, docs):
     second = [(3, "revised", "de", "s9", False), (4, None, None, None, True), (5, "same place", "en", "s2", False), (777, "never there", "en", "s0", True)]
     rollup = TokenRollup(spark, fresh_folder(spark, "test"), ["byte_bpe_50k"], TOKENIZERS)
     assert rollup.totals().count() == 0
-    for name, batch in (("1", first), ("2", second), ("empty", [])):
+    repeated = [(6, "said twice", "en", "s0", False), (6, "said twice", "en", "s0", False), (None, "no id", "en", "s0", False)]
+    for name, batch in (("1", first), ("2", second), ("empty", []), ("3", repeated), ("4", second)):
+        if name == "3":
+            rollup.merge_entries()
+            assert len(rollup.attempts()) == 1
         changes = spark.createDataFrame(batch, schema)
         assert rollup.apply(name, changes) and not rollup.apply(name, changes)
-        for row in batch:
-            current.pop(row[0], None)
+        for place, row in enumerate(batch):
+            key = (name, place) if row[0] is None else row[0]
+            current.pop(key, None)
             if not row[4]:
-                current[row[0]] = row[:4]
+                current[key] = row[:4]
         got = {(row["source"], row["lang"]): (row["documents"], row["tokens"]) for row in rollup.totals().collect()}
         assert got == totals(current.values())
 
