@@ -7,12 +7,15 @@ import glob
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from logtide.plans import jobs
 from logtide.schemas import RAW
 from logtide.sources.catalog import read_day_partitions, replace_table, write_day_partitions
-from logtide.sources.csv_files import read_csv, with_legacy_names, write_csv
+from logtide.sources import csv_files
+from logtide.sources.csv_files import read_csv, read_csv_text, with_legacy_names, write_csv
 from logtide.sources.text_log import read_text_log
 
 
@@ -33,6 +36,29 @@ def test_single_csv_file_overwritten(spark):
     assert back[2].client_ip is None and back[2].size_in_kb is None
 
 
+def test_single_csv_file_is_written_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(csv_files.slices_of, "__defaults__", (1000,))
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "one file [1]")
+    df = spark.range(0, 2000, 1, 5).selectExpr("id", "concat(' é,', id, '\"') AS text")
+    plan = []
+    monkeypatch.setattr(type(df), "repartition", lambda *args: plan.append(args))
+    write_csv(df, folder, single_file=True)
+    assert not plan, "all rows went through one task"
+    assert os.listdir(os.path.dirname(folder)) == ["one file [1]"]
+    assert len(glob.glob(os.path.join(glob.escape(folder), "*.csv"))) == 1
+    back = spark.read.options(header="true").schema("id long, text string").csv(f"{folder.replace('[', '?').replace(']', '?')}")
+    assert sorted(map(tuple, back.collect())) == [(i, f'é,{i}"') for i in range(2000)]
+    with pytest.raises(AnalysisException):
+        write_csv(df, folder, single_file=True, replace=False)
+    assert back.count() == 2000
+
+
+def test_single_csv_file_of_no_rows_has_a_header(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_csv(spark.createDataFrame([], RAW), folder, single_file=True)
+    assert read_csv_text(spark, folder).columns == RAW.names
+
+
 def test_replace_table_twice_keeps_one_copy(spark):
     df = spark.range(5).withColumn("v", F.col("id") * 2)
     name = "tests_replace_twice"
