@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from logtide.plans import jobs
+from logtide.plans import jobs, layers
 from logtide.schemas import RAW
 from logtide.sources.catalog import read_day_partitions, replace_table, write_day_partitions
 from logtide.sources import csv_files
@@ -53,6 +53,22 @@ def test_single_csv_file_is_written_by_all_tasks(spark, monkeypatch):
     assert back.count() == 2000
 
 
+def one_writer_is_an_error(*args):
+    raise AssertionError("all rows went through one task")
+
+
+def test_raw_layer_of_many_tasks_is_one_csv_file(spark, tmp_path, monkeypatch):
+    lines = spark.range(0, 40, 1, 4).selectExpr(
+        "id AS line_id", "timestamp_seconds(id) AS received_at",
+        """concat('10.0.0.', id, ' - - [05/Mar/2024:07:08:09 +0200] "GET /a HTTP/1.1" 200 512 "-" "x"') AS value""",
+    )
+    monkeypatch.setattr(type(lines), "repartition", one_writer_is_an_error)
+    out = layers.run_raw_layer(lines, str(tmp_path / "raw"), "tests_one_raw_file", single_csv=True)
+    assert len(list((tmp_path / "raw").glob("part-*"))) == 1
+    assert sorted(read_csv(spark, str(tmp_path / "raw"), RAW).collect()) == sorted(out.table.collect())
+    assert out.row_count.first().row_count == 40
+
+
 def test_single_csv_file_of_no_rows_has_a_header(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_csv(spark.createDataFrame([], RAW), folder, single_file=True)
