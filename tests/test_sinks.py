@@ -69,6 +69,18 @@ def test_raw_layer_of_many_tasks_is_one_csv_file(spark, tmp_path, monkeypatch):
     assert out.row_count.first().row_count == 40
 
 
+def test_cleansed_layer_of_many_tasks_is_one_csv_file(spark, tmp_path, monkeypatch):
+    # Made-up raw-layer records.
+    raw = spark.range(0, 40, 1, 4).selectExpr(
+        "id AS row_id", "'10.0.0.1' AS client_ip", "'05/Mar/2024:07:08:09 +0200' AS datetime", "'GET' AS method", "'/a' AS request",
+        "'200' AS status_code", "'0.5' AS size_in_kb", "'NA' AS referer", "'x' AS user_agent",
+    )
+    monkeypatch.setattr(type(raw), "repartition", one_writer_is_an_error)
+    out = layers.run_cleansed_layer(raw, str(tmp_path / "cleansed"), "tests_one_cleansed_file", single_csv=True)
+    assert len(list((tmp_path / "cleansed").glob("part-*"))) == 1
+    assert sorted(read_csv(spark, str(tmp_path / "cleansed"), out.table.schema).collect()) == sorted(out.table.collect())
+
+
 def test_single_csv_file_of_no_rows_has_a_header(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_csv(spark.createDataFrame([], RAW), folder, single_file=True)
