@@ -192,6 +192,14 @@ def test_frequent_site_paths(spark, tables_dir):
     assert got == plain_site_paths(requests) and got
 
 
+def test_candidates_share_their_beginnings():
+    known = {("a",), ("b",), ("c",), ("a", "b"), ("b", "a"), ("b", "b"), ("a", "c")}
+    assert site_paths.candidates(known, 3) == {
+        "a": {"b": {"a": ("a", "b", "a"), "b": ("a", "b", "b")}},
+        "b": {"a": {"b": ("b", "a", "b"), "c": ("b", "a", "c")}, "b": {"a": ("b", "b", "a"), "b": ("b", "b", "b")}},
+    }
+
+
 def test_site_paths_of_any_length(spark):
     # Made-up visits: three follow /a > /b > /a > /c, one with steps in the same second, one in reverse.
     steps = [(client, i * 10, s) for client in "xyz" for i, s in enumerate(["/a", "/b", "/a", "/c"])]
