@@ -8,7 +8,9 @@ State lives in one folder:
   stored keys of the logged days its own lines fall on;
 * ``hourly/version=N``: the hourly across-client table after N batches;
 * ``ledger``: one row per applied batch with its receive day, the version it
-  produced and the attempt that its keys are stored under.
+  produced and the attempt that its keys are stored under;
+* ``pending/run=R``: the lines of the days to apply, by receive day, while
+  they are being applied.
 
 Only keys that no applied batch has brought are counted.  Applying a day again
 therefore changes nothing unless more of its lines have arrived since, and
@@ -30,7 +32,8 @@ from logtide.operators.clean import cleansed_layer, raw_layer
 from logtide.operators.counts import hourly_across_devices
 from logtide.operators.parse import dedup_requests, parse_access_log
 from logtide.schemas import ACROSS_DEVICES, DEDUP_KEY
-from logtide.sources.tables import is_stored
+from logtide.sources.catalog import read_day_partitions, write_day_partitions
+from logtide.sources.tables import is_stored, remove_folder
 from logtide.streaming.lines import key_day, on_days
 
 COUNT_COLUMNS = ("no_of_clients", "count_of_records", "no_get", "no_post", "no_head")
@@ -46,11 +49,16 @@ class Applied(NamedTuple):
     attempt: str
 
 
-def received_on(lines: DataFrame, day: dt.date) -> DataFrame:
-    """Lines received on ``day`` (UTC), as a range of instants that the scan can skip files by."""
-    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+def received_between(lines: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Lines received from ``first`` to ``last`` (UTC days), as a range of instants that the scan can skip files by."""
+    start, end = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (first, last))
     received = F.col("received_at")
-    return lines.where((received >= F.lit(start)) & (received < F.lit(start + dt.timedelta(days=1))))
+    return lines.where((received >= F.lit(start)) & (received < F.lit(end + dt.timedelta(days=1))))
+
+
+def received_on(lines: DataFrame, day: dt.date) -> DataFrame:
+    """Lines received on ``day`` (UTC)."""
+    return received_between(lines, day, day)
 
 
 class HourlyMerge:
@@ -62,6 +70,7 @@ class HourlyMerge:
         self.hourly_path = f"{state_folder}/hourly"
         self.ledger_path = f"{state_folder}/ledger"
         self.survivors_path = f"{state_folder}/survivors"
+        self.pending_path = f"{state_folder}/pending"
         self._ledger: list[Applied] | None = None
 
     def ledger(self) -> list[Applied]:
@@ -127,8 +136,15 @@ class HourlyMerge:
         list of days is the batch schedule (one row per day), not data.
         """
         applied = {batch.day for batch in self.ledger()}
-        days = lines.select(utc_day(F.col("received_at")).alias("d")).distinct().orderBy("d").collect()
-        for row in days:
-            if row.d not in applied or row.d == max(applied):
-                self.apply_day(lines, row.d)
+        received = lines.select("line_id", "value", "received_at", utc_day(F.col("received_at")).alias("receive_day"))
+        days = [row.receive_day for row in received.select("receive_day").distinct().orderBy("receive_day").collect()]
+        days = [day for day in days if day not in applied or day == max(applied)]
+        if days:
+            # Sorted into days once, so that no batch reads the lines of the others.
+            folder = f"{self.pending_path}/run={uuid.uuid4().hex[:12]}"
+            pending = received_between(received, days[0], days[-1]).where(F.col("receive_day").isin(days))
+            write_day_partitions(pending, folder, "receive_day")
+            for day in days:
+                self.apply_day(read_day_partitions(self.spark, folder, received.schema, [day], "receive_day"), day)
+            remove_folder(self.spark, folder)
         return self.current()

@@ -147,6 +147,15 @@ def test_a_day_applied_at_noon_is_completed_in_the_evening(spark, tmp_path):
     assert not merge.apply_day(evening, dt.date(2024, 3, 1))
 
 
+def test_a_pending_day_reads_no_lines_of_other_days(spark, tmp_path, monkeypatch):
+    read = []
+    apply_day = HourlyMerge.apply_day
+    monkeypatch.setattr(HourlyMerge, "apply_day", lambda merge, lines, day: read.append((day.day, lines.count())) or apply_day(merge, lines, day))
+    assert HourlyMerge(spark, str(tmp_path / "state")).apply_pending(stream_lines(spark, range(60))).count() == 60
+    assert read == [(1, 24), (2, 24), (3, 12)]
+    assert not list((tmp_path / "state" / "pending").iterdir())
+
+
 def test_days_applied_out_of_order_survive_reopening(spark, tmp_path):
     lines = stream_lines(spark, range(72))
     merge = HourlyMerge(spark, str(tmp_path / "state"))
